@@ -43,7 +43,7 @@ def stamp_books(changes: DataFrame, books: DataFrame, carry: list[str] | None =
     """
     carry = carry or []
     carry_struct = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(0).alias("_none"))
-    carried = [c for c in books.columns if c not in ("book_id", "ord")]
+    carried = [c for c in books.columns if c != "book_id"]
     row_type = "struct<" + ",".join(f"`{c}`:{books.schema[c].dataType.simpleString()}" for c in carried) + ">"
     promo_side = changes.select(
         "book_id", "ord", F.lit(False).alias("_is_book"),

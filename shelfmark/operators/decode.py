@@ -109,6 +109,7 @@ def decode_promo_records(raw: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.col("key").alias("key_bytes"), "value", "topic",
         F.when(W.int_coerced(f["p_promoValue"]), F.to_json(f["p_promoValue"].v)).alias("_promo_value_sent"),
+        F.when(W.is_string(f["p_bookId"]), F.try_variant_get(f["p_bookId"].v, "$", "string")).alias("_raw_book_id"),
     ))
 
 
@@ -189,6 +190,7 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.col("key_bytes") if "key_bytes" in raw.columns else F.col("key").alias("key_bytes"), "value", "topic",
         F.concat(coerced, promo_coerced).alias("_coerced"),
+        F.when(W.is_string(f["p_bookId"]), F.try_variant_get(f["p_bookId"].v, "$", "string")).alias("_raw_book_id"),
     ))
 
 

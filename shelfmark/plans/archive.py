@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.promo_lists import best_discount
 from shelfmark.operators.asof import stamp_books
 from shelfmark.operators.changelog import book_rows, list_changes, promo_rows
+from shelfmark.operators.snapshot import parse_snapshot, seed_changes
 from shelfmark.sources import tables
 
 
@@ -16,21 +17,22 @@ def promo_log(spark: SparkSession, data_dir: str, extra: list | None = None) ->
     return promo_rows(events, extra)
 
 
-def book_log(spark: SparkSession, data_dir: str, extra: list | None = None) -> DataFrame:
+def book_log(spark: SparkSession, data_dir: str, extra: dict | None = None) -> DataFrame:
     """Book rows of the archive with a book id, one per topic position.
 
-    ``extra`` may name payload fields (``payload.title``) to carry along.
+    ``extra`` maps output names to further columns to carry (``{"title": "payload.title"}``).
     """
+    extra = extra or {}
     events = tables.book_events(spark, data_dir)
     narrow = events.select("eventId", F.struct(F.col("payload.bookId").alias("bookId")).alias("payload"),
                            "partition", "offset", "timestamp",
-                           *[F.col(c).alias(c.split(".")[-1]) for c in (extra or [])])
+                           *[F.col(c).alias(n) for n, c in extra.items()])
     narrow = tables.once_per_position(narrow)
-    return book_rows(narrow, [c.split(".")[-1] for c in (extra or [])])
+    return book_rows(narrow, list(extra))
 
 
 def enriched_archive(spark: SparkSession, data_dir: str, changes: DataFrame | None = None,
-                     book_extra: list | None = None) -> DataFrame:
+                     book_extra: dict | None = None) -> DataFrame:
     """Archive book rows stamped with ``active_promos`` and ``discount``.
 
     ``changes`` defaults to the archive's own promotion changes starting from empty lists.
@@ -40,3 +42,30 @@ def enriched_archive(spark: SparkSession, data_dir: str, changes: DataFrame | No
     books = book_log(spark, data_dir, book_extra)
     stamped = stamp_books(changes.select("book_id", "promo_id", "action", "value", "ord"), books)
     return stamped.withColumn("discount", best_discount(F.col("active_promos")))
+
+
+def snapshot(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The stored active-promo snapshot, decoded: ``book_id, promos, promo_count, taken_at``.
+
+    Undecodable entries fail the job when ``strict``; otherwise they are set aside.
+    """
+    parsed = parse_snapshot(tables.promo_snapshot(spark, data_dir))
+    if strict:
+        parsed = parsed.withColumn("_check", F.when(~F.col("valid"), F.raise_error(
+            F.concat(F.lit("undecodable snapshot entry for book "), F.col("book_id"))))).drop("_check")
+    return parsed.filter("valid")
+
+
+def seeded_changes(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Snapshot entries followed by the archive's list changes (or ``rows``' list changes)."""
+    if rows is None:
+        rows = promo_log(spark, data_dir)
+    cols = ["book_id", "promo_id", "event_type", "action", "value", "ts", "partition", "offset", "ord"]
+    return seed_changes(snapshot(spark, data_dir)).select(*cols).unionByName(list_changes(rows).select(*cols))
+
+
+def latest_book_rows(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """Per book, ``fields`` of its latest archived book row in log order (by aggregation)."""
+    books = book_log(spark, data_dir, {f: f"payload.{f}" for f in fields})
+    latest = books.groupBy("book_id").agg(F.max_by(F.struct(*fields), F.col("ord")).alias("_l"))
+    return latest.select("book_id", *[F.col(f"_l.{f}").alias(f) for f in fields])

@@ -1,8 +1,19 @@
 """Point-in-time enrichment jobs over the archives."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from shelfmark.plans.archive import enriched_archive
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelfmark.functions.columns import utc_day, utc_month
+from shelfmark.functions.promo_lists import best_discount, best_discount_or_null, empty_list, has_null_value
+from shelfmark.operators.asof import stamp_books
+from shelfmark.operators.changelog import UPSERT, list_changes, touching
+from shelfmark.operators.fold import last_changes
+from shelfmark.plans.archive import book_log, enriched_archive, promo_log, seeded_changes, snapshot
+from shelfmark.sources import tables
+
+UTC = dt.timezone.utc
 
 ENRICHED_COLUMNS = ["partition", "offset", "event_id", "book_id", "active_promos", "discount"]
 
@@ -44,3 +55,207 @@ SELECT b.partition, b."offset", b.event_id, b.book_id,
 FROM books b LEFT JOIN last_change l ON l.bp = b.partition AND l.bo = b."offset"
 GROUP BY b.partition, b."offset", b.event_id, b.book_id
 """
+
+
+
+
+def _from_snapshot(spark, data_dir, books=None, changes=None):
+    if changes is None:
+        changes = seeded_changes(spark, data_dir)
+    if books is None:
+        books = book_log(spark, data_dir)
+    stamped = stamp_books(changes.select("book_id", "promo_id", "action", "value", "ord"), books)
+    return stamped.withColumn("discount", best_discount_or_null(F.col("active_promos")))
+
+
+def enrich_archive_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived book rows enriched with state that starts from the stored snapshot.  A list
+    holding a null value (a snapshot defect) gives a null discount."""
+    return _from_snapshot(spark, data_dir).select(*ENRICHED_COLUMNS)
+
+
+def invalid_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of :func:`enrich_archive_from_snapshot` whose list holds a null value."""
+    return _from_snapshot(spark, data_dir).filter(has_null_value(F.col("active_promos"))).select(*ENRICHED_COLUMNS)
+
+
+def backfill_enrichment_window(spark: SparkSession, data_dir: str,
+                               start: dt.datetime = dt.datetime(2025, 11, 1, tzinfo=UTC),
+                               end: dt.datetime = dt.datetime(2025, 11, 8, tzinfo=UTC)) -> DataFrame:
+    """Enriched rows for book rows with start <= record timestamp < end only.
+
+    History before the window is compacted to the promotions live at its start (their
+    upserts keep their log position, so list order is kept); only changes inside the
+    window are replayed against the window's book rows.
+    """
+    changes = seeded_changes(spark, data_dir)
+    before = last_changes(changes.filter(F.col("ts") < F.lit(start)).select(
+        "book_id", "promo_id", "action", "value", "ord")).filter(F.col("action") == UPSERT)
+    inside = changes.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    window_changes = before.select("book_id", "promo_id", "action", "value", "ord").unionByName(
+        inside.select("book_id", "promo_id", "action", "value", "ord"))
+    books = book_log(spark, data_dir).filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    return _from_snapshot(spark, data_dir, books=books, changes=window_changes).select(*ENRICHED_COLUMNS)
+
+
+def lookup_active_promos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived book row stamped with its book's list in the stored snapshot (a static
+    lookup; missing books get an empty list)."""
+    snap = snapshot(spark, data_dir).select("book_id", "promos")
+    books = book_log(spark, data_dir).select("partition", "offset", "book_id")
+    j = books.join(snap, "book_id", "left").withColumn("active_promos", F.coalesce("promos", empty_list()))
+    return j.select("partition", "offset", "book_id", "active_promos",
+                    best_discount_or_null(F.col("active_promos")).alias("discount"))
+
+
+def audit_enriched_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit entry per enrichment: promotion count and discount given to each book row."""
+    e = enriched_archive(spark, data_dir)
+    return e.select("partition", "offset", "event_id", "book_id", F.col("ts").alias("record_timestamp"),
+                    F.size("active_promos").alias("promo_count"), "discount")
+
+
+BOOK_FIELDS = ["title", "authors", "description", "coverImage", "category", "publisher", "publishedYear",
+               "language", "pageCount", "price", "activePromos", "discount", "status", "timestamp"]
+SNAPSHOT_COLUMNS = ["book_id", "partition", "offset", "event_id", "event_type", "title", "authors", "description",
+                    "cover_image", "category", "publisher", "published_year", "language", "page_count", "price",
+                    "active_promos", "discount", "status", "payload_timestamp"]
+
+
+def book_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived book rows (one per position) with the payload fields in snake case."""
+    from shelfmark.schemas import BOOK_COLUMNS
+    ev = tables.book_events(spark, data_dir)
+    cols = [F.col(f"payload.{k}").alias(BOOK_COLUMNS[k]) for k in BOOK_FIELDS]
+    return tables.once_per_position(ev.select("partition", "offset", F.col("eventType").alias("event_type"), *cols))
+
+
+def latest_book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last enriched row of every book with its catalogue data as stored."""
+    e = enriched_archive(spark, data_dir)
+    latest = e.groupBy("book_id").agg(F.max_by(F.struct("partition", "offset", "event_id", "active_promos",
+                                                         "discount"), F.col("ord")).alias("_l"))
+    latest = latest.select("book_id", "_l.*")
+    payload = book_payloads(spark, data_dir).drop("active_promos", "discount")
+    return latest.join(payload, ["partition", "offset"]).select(*SNAPSHOT_COLUMNS)
+
+
+def partition_local_enrichment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book rows whose list would differ if state were kept per topic partition and book
+    (the unrepartitioned service) instead of per book."""
+    changes = list_changes(promo_log(spark, data_dir))
+    books = book_log(spark, data_dir)
+    glob = enriched_archive(spark, data_dir, changes=changes)
+
+    def local_key(df):
+        return df.withColumn("book_id", F.concat_ws("|", F.col("partition").cast("string"), F.col("book_id")))
+
+    local = stamp_books(local_key(changes).select("book_id", "promo_id", "action", "value", "ord"),
+                        local_key(books).select("book_id", "ord", "partition", "offset"))
+    local = local.select("partition", "offset", F.col("active_promos").alias("local_promos"),
+                         best_discount(F.col("active_promos")).alias("local_discount"))
+    j = glob.join(local, ["partition", "offset"])
+    return j.filter(F.col("active_promos") != F.col("local_promos")).select(
+        "partition", "offset", "book_id", "active_promos", "local_promos", "discount", "local_discount")
+
+
+def incoming_discount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how often the discount and list carried by incoming book rows disagree with
+    the enrichment's."""
+    e = enriched_archive(spark, data_dir, book_extra={"d_in": "payload.discount",
+                                                      "promos_in": "payload.activePromos"})
+    incoming = F.transform(F.col("promos_in"), lambda x: F.struct(F.lower(x["id"]).alias("id"),
+                                                                 x["value"].alias("value")))
+    rows = e.select(utc_day(F.col("ts")).alias("day"), "discount", "d_in", "active_promos",
+                    incoming.alias("incoming"))
+    return rows.groupBy("day").agg(
+        F.count("*").alias("enriched"),
+        F.count("d_in").alias("with_incoming"),
+        F.sum(F.when(F.col("d_in").isNotNull() & (F.col("d_in") != F.col("discount")), 1).otherwise(0))
+         .cast("long").alias("mismatched"),
+        F.sum(F.when(F.col("incoming").isNotNull() & (F.col("incoming") != F.col("active_promos")), 1)
+               .otherwise(0)).cast("long").alias("list_mismatched"))
+
+
+def expired_promos_still_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotions stamped on a book row although the dates of the upsert that put them in the
+    list say they had ended (or not yet started) at that moment.  The enrichment itself
+    ignores dates."""
+    rows = promo_log(spark, data_dir, extra=[F.col("payload.startDate").alias("start_date"),
+                                             F.col("payload.endDate").alias("end_date")])
+    changes = list_changes(rows)
+    stamped = stamp_books(changes.select("book_id", "promo_id", "action", "value", "ord", "start_date", "end_date"),
+                          book_log(spark, data_dir), carry=["start_date", "end_date"])
+    listed = stamped.select("partition", "offset", "book_id", "ts", F.explode("active_promos").alias("p"))
+    kind = (F.when(F.col("p.end_date") < F.col("ts"), F.lit("ended"))
+             .when(F.col("p.start_date") > F.col("ts"), F.lit("not_started")))
+    return (listed.withColumn("kind", kind).filter(F.col("kind").isNotNull())
+                  .select("partition", "offset", "book_id", F.col("p.id").alias("promo_id"),
+                          F.col("p.start_date").alias("start_date"), F.col("p.end_date").alias("end_date"), "kind"))
+
+
+def _enriched_with(spark, data_dir, fields: dict) -> DataFrame:
+    return enriched_archive(spark, data_dir, book_extra=fields)
+
+
+def discount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each discount value was given to book rows over the whole archive."""
+    e = enriched_archive(spark, data_dir)
+    g = e.groupBy("discount").agg(F.count("*").alias("events"), F.countDistinct("book_id").alias("books"))
+    return g.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy()))
+
+
+def enrichment_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of book rows that received a promotion, and the mean discount given."""
+    e = enriched_archive(spark, data_dir)
+    g = e.groupBy(utc_day(F.col("ts")).alias("day")).agg(
+        F.count("*").alias("events"),
+        F.sum(F.when(F.size("active_promos") > 0, 1).otherwise(0)).cast("long").alias("promoted"),
+        F.avg("discount").alias("mean_discount"),
+        F.avg(F.size("active_promos")).alias("mean_promos"))
+    return g.select("day", "events", "promoted", (F.col("promoted") / F.col("events")).alias("coverage"),
+                    "mean_discount", "mean_promos")
+
+
+def discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean discount and promotion coverage of book rows per category and month."""
+    e = _enriched_with(spark, data_dir, {"category": "payload.category"})
+    cat = F.lower(F.trim(F.col("category")))
+    g = e.groupBy(utc_month(F.col("ts")).alias("month"),
+                  F.when(cat != "", cat).alias("category")).agg(
+        F.count("*").alias("events"),
+        F.sum(F.when(F.size("active_promos") > 0, 1).otherwise(0)).cast("long").alias("promoted"),
+        F.avg("discount").alias("mean_discount"), F.max("discount").alias("max_discount"))
+    return g
+
+
+def discount_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: distinct books, books ever promoted, book rows and their mean discount."""
+    e = _enriched_with(spark, data_dir, {"publisher": "payload.publisher"})
+    return e.groupBy(F.trim(F.col("publisher")).alias("publisher")).agg(
+        F.countDistinct("book_id").alias("books"),
+        F.countDistinct(F.when(F.size("active_promos") > 0, F.col("book_id"))).alias("promoted_books"),
+        F.count("*").alias("events"), F.avg("discount").alias("mean_discount"))
+
+
+def books_never_promoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books whose archived book rows were all stamped with an empty list."""
+    e = _enriched_with(spark, data_dir, {"title": "payload.title"})
+    per_book = e.groupBy("book_id").agg(
+        F.count("*").alias("events"), F.max(F.size("active_promos")).alias("_most"),
+        F.max_by("title", F.col("ord")).alias("last_title"))
+    history = touching(promo_log(spark, data_dir)).select("book_id").distinct() \
+        .withColumn("has_promo_history", F.lit(True))
+    return (per_book.filter(F.col("_most") == 0).join(history, "book_id", "left")
+                    .select("book_id", "events", F.coalesce("has_promo_history", F.lit(False)).alias("has_promo_history"),
+                            "last_title"))
+
+
+def approx_discount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile of the discount given (rank error
+    well under 1%), with exact counts."""
+    e = enriched_archive(spark, data_dir)
+    q = F.percentile_approx("discount", [0.5, 0.9, 0.99], 10000)
+    g = e.groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count("*").alias("events"), q.alias("_q"))
+    return g.select("day", "events", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99"))

@@ -3,17 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import BOOK_KIND, PROMO_KIND, log_order
+from shelfmark.functions.promo_lists import best_discount, best_discount_or_null
+from shelfmark.functions.wire import instant_json
+from shelfmark.operators.asof import stamp_books
+from shelfmark.operators.changelog import list_changes, promo_action
+from shelfmark.schemas import BOOK_COLUMNS
 from shelfmark.operators.decode import (BOOK_DECODED_COLUMNS, PROMO_DECODED_COLUMNS, decode_book_records,
                                         decode_promo_records)
+from shelfmark.session import materialize
 from shelfmark.sources import tables
 
 
+def _landed(decoded: DataFrame) -> DataFrame:
+    """Write the decoded records (typed columns, reason, raw bytes) once and read them back.
+
+    Decoding is a map-only pass; landing it means every report filters and aggregates typed
+    columns, and Catalyst never pushes those filters back into the JSON checks.
+    """
+    return materialize(decoded.drop(*[c for c in decoded.columns if c.endswith(("__v", "__t", "__k", "__x"))]))
+
+
 def decoded_promo_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_promo_records(tables.promo_feed(spark, data_dir))
+    """Every promo_feed record decoded, with ``reason`` (null when accepted) and ``decodes``."""
+    return _landed(decode_promo_records(tables.promo_feed(spark, data_dir)))
 
 
 def decoded_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_book_records(tables.book_feed(spark, data_dir))
+    """Every book_feed record decoded, with ``reason`` (null when accepted) and ``decodes``."""
+    return _landed(decode_book_records(tables.book_feed(spark, data_dir)))
 
 
 def decode_promo_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +56,105 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rejected raw record with its first reason."""
     return rejected_records(spark, data_dir).select("topic", "partition", "offset", "reason")
+
+
+
+def _feed_changes(promo: DataFrame) -> DataFrame:
+    """Accepted promo feed records as classified log rows."""
+    acc = promo.filter(F.col("reason").isNull())
+    book_id, promo_id, value = F.col("book_id"), F.col("promo_id"), F.col("promo_value")
+    return acc.select(
+        book_id.alias("book_id"), promo_id.alias("promo_id"), F.col("event_type"),
+        promo_action(F.col("event_type"), book_id, promo_id, value, ~F.col("payload_is_null")).alias("action"),
+        value.alias("value"), F.col("timestamp").alias("ts"), "partition", "offset",
+        log_order(F.col("timestamp"), PROMO_KIND, F.col("partition"), F.col("offset")).alias("ord"))
+
+
+def _feed_books(book: DataFrame, extra: list) -> DataFrame:
+    acc = book.filter(F.col("reason").isNull())
+    return acc.select("book_id", log_order(F.col("timestamp"), BOOK_KIND, F.col("partition"), F.col("offset"))
+                      .alias("ord"), "partition", "offset", *extra)
+
+
+def book_event_json(active_promos, discount) -> F.Column:
+    """Output wire JSON of a decoded book record with ``activePromos`` and ``discount`` replaced:
+    every declared field present, ids lower-case, instants as epoch seconds with nine decimals."""
+    payload = F.struct(*[
+        (active_promos if k == "activePromos" else discount if k == "discount"
+         else instant_json(F.col(c)) if k == "timestamp" else F.col(c)).alias(k)
+        for k, c in BOOK_COLUMNS.items()])
+    return _event_json(payload)
+
+
+def _event_json(payload) -> F.Column:
+    return F.to_json(F.struct(F.col("event_id").alias("eventId"), F.col("event_type").alias("eventType"),
+                              instant_json(F.col("occurred_at")).alias("occurredAt"),
+                              F.when(~F.col("payload_is_null"), payload).alias("payload")),
+                     {"ignoreNullFields": "false"})
+
+
+def enrich_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch replay of both raw topics from their first offset: every accepted book record
+    stamped with the promotions active at its position, with its output wire JSON."""
+    changes = list_changes(_feed_changes(decoded_promo_feed(spark, data_dir)))
+    books = _feed_books(decoded_book_feed(spark, data_dir), ["key_bytes"])
+    stamped = stamp_books(changes.select("book_id", "promo_id", "action", "value", "ord"), books) \
+        .withColumn("discount", best_discount(F.col("active_promos")))
+    payloads = decoded_book_feed(spark, data_dir).filter(F.col("reason").isNull()).select(
+        "partition", "offset", "event_id", "event_type", "occurred_at", "payload_is_null",
+        *[c for c in BOOK_COLUMNS.values() if c not in ("book_id", "active_promos", "discount")])
+    j = stamped.drop("ord").join(payloads, ["partition", "offset"])
+    return j.select("partition", "offset", F.col("key_bytes").alias("key"), "book_id", "active_promos", "discount",
+                    book_event_json(F.col("active_promos"), F.col("discount")).alias("value"))
+
+
+def enrich_feed_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new raw book records enriched with state from the snapshot, the archive and the new
+    promotion records together (one log, in log order)."""
+    from shelfmark.plans.archive import seeded_changes
+    feed = list_changes(_feed_changes(decoded_promo_feed(spark, data_dir)))
+    cols = ["book_id", "promo_id", "action", "value", "ord"]
+    changes = seeded_changes(spark, data_dir).select(*cols).unionByName(feed.select(*cols))
+    books = _feed_books(decoded_book_feed(spark, data_dir), [])
+    stamped = stamp_books(changes, books)
+    return stamped.select("partition", "offset", "book_id", "active_promos",
+                          best_discount_or_null(F.col("active_promos")).alias("discount"))
+
+
+def append_feed_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion archive after merging the decoded feed by topic position: archive rows
+    win, repeated rows collapse, so a rerun adds nothing."""
+    cols = ["eventId", "eventType", "occurredAt", "payload", "key", "partition", "offset", "timestamp"]
+    archive = tables.once_per_position(tables.promo_events(spark, data_dir).select(*cols))
+    feed = decoded_promo_feed(spark, data_dir).filter("decodes").select(
+        F.col("event_id").alias("eventId"), F.col("event_type").alias("eventType"),
+        F.col("occurred_at").alias("occurredAt"),
+        F.when(~F.col("payload_is_null"), F.struct(
+            F.col("promo_id").alias("promoId"), F.col("book_id").alias("bookId"),
+            F.col("promo_value").alias("promoValue"), F.col("start_date").alias("startDate"),
+            F.col("end_date").alias("endDate"))).alias("payload"),
+        "key", "partition", "offset", "timestamp")
+    new = feed.join(archive.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    return archive.unionByName(new.dropDuplicates(["partition", "offset"]))
+
+
+def encode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived book events as wire JSON documents in the service's output format."""
+    ev = tables.once_per_position(tables.book_events(spark, data_dir))
+    p = F.col("payload")
+    payload = F.struct(*[(instant_json(p[k]) if k == "timestamp" else p[k]).alias(k) for k in BOOK_COLUMNS])
+    doc = F.to_json(F.struct(F.col("eventId"), F.col("eventType"), instant_json(F.col("occurredAt")).alias("occurredAt"),
+                             F.when(p.isNotNull(), payload).alias("payload")), {"ignoreNullFields": "false"})
+    return ev.select("partition", "offset", doc.alias("json"))
+
+
+def encode_promo_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived promotion events as a replayable wire JSON log (partition, offset order)."""
+    ev = tables.once_per_position(tables.promo_events(spark, data_dir))
+    p = F.col("payload")
+    payload = F.struct(p["promoId"].alias("promoId"), p["bookId"].alias("bookId"),
+                       p["promoValue"].alias("promoValue"), instant_json(p["startDate"]).alias("startDate"),
+                       instant_json(p["endDate"]).alias("endDate"))
+    doc = F.to_json(F.struct(F.col("eventId"), F.col("eventType"), instant_json(F.col("occurredAt")).alias("occurredAt"),
+                             F.when(p.isNotNull(), payload).alias("payload")), {"ignoreNullFields": "false"})
+    return ev.select("partition", "offset", "key", doc.alias("json"))

@@ -1,0 +1,98 @@
+"""The keyed state function of the streaming enrichment.
+
+Both streams are tagged and unioned, grouped by book id, and handed to
+``applyInPandasWithState``.  The state of a book is its ordered promotion list
+(as JSON text) and the log position of the last row applied.  Within a
+micro-batch a book's rows are sorted by log order; a row at or before the stored
+position is a re-delivered copy and is skipped, so replays emit nothing twice.
+Book rows are emitted with the list as it stands; promotion rows emit nothing.
+There is no timeout and no watermark: a promotion is active from its upsert
+until its removal.
+"""
+
+import json
+
+import pandas as pd
+from pyspark.sql import types as T
+
+from shelfmark.schemas import PROMO_LIST
+
+# Columns of the tagged union fed to the state function.
+STREAM_ROW = T.StructType([
+    T.StructField("book_id", T.StringType()),
+    T.StructField("kind", T.IntegerType()),        # 0 promotion, 1 book
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("stage", T.IntegerType()),       # 0 for preloaded state entries
+    T.StructField("promo_id", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("value", T.LongType()),
+    T.StructField("event_id", T.StringType()),
+    T.StructField("key", T.BinaryType()),
+])
+
+STATE = T.StructType([
+    T.StructField("promos_json", T.StringType()),
+    T.StructField("stage", T.IntegerType()),
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+
+OUTPUT = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("event_id", T.StringType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("book_id", T.StringType()),
+    T.StructField("active_promos", PROMO_LIST),
+    T.StructField("discount", T.IntegerType()),
+])
+
+_ORDER = ["stage", "ts_us", "kind", "partition", "offset"]
+
+
+def _discount(promos):
+    """Largest value, 0 for an empty list, null when an entry has no value (possible only in
+    preloaded snapshot lists)."""
+    values = [v for _, v in promos]
+    if any(v is None for v in values):
+        return None
+    return max(values) if values else 0
+
+
+def enrich_step(key, batches, state):
+    """Apply one micro-batch of a book's rows to its state; emit its book rows."""
+    book_id = key[0]
+    promos, last = None, None
+    if state.exists:
+        stored = state.get
+        promos = [tuple(e) for e in json.loads(stored[0])]
+        last = tuple(stored[1:])
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(_ORDER, kind="stable").drop_duplicates(["kind", "partition", "offset", "stage"])
+    out = []
+    for r in rows.itertuples(index=False):
+        pos = (int(r.stage), int(r.ts_us), int(r.kind), int(r.partition), int(r.offset))
+        if last is not None and pos <= last:
+            continue
+        if r.kind == 0:
+            if promos is None:
+                promos = []
+            pid = None if pd.isna(r.promo_id) else r.promo_id
+            if r.action in ("upsert", "remove") and pid is not None:
+                promos = [e for e in promos if e[0] != pid]
+            if r.action == "upsert":
+                promos.append((pid, None if pd.isna(r.value) else int(r.value)))
+            last = pos
+        else:
+            current = promos or []
+            out.append((int(r.partition), int(r.offset), r.event_id, r.key, book_id,
+                        [{"id": i, "value": v} for i, v in current], _discount(current)))
+            if promos is not None:
+                last = pos
+    if promos is not None:
+        state.update((json.dumps(promos),) + last)
+    yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])

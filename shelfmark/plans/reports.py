@@ -202,3 +202,52 @@ def key_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
              .otherwise("other"))
     return rows.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
         "topic", "partition", "offset", "key", "book_id", "kind")
+
+
+# DuckDB statements of the same results, formulated independently (used by the tests).
+UNKNOWN_PROMO_TYPES_SQL = """
+WITH pe AS (SELECT * FROM promo_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1)
+SELECT eventType AS event_type, count(*) AS "rows", count(DISTINCT lower(payload.bookId)) AS books,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM pe
+WHERE eventType IS NULL OR eventType NOT IN ('PROMO_ACTIVATED', 'PROMO_UPDATED', 'PROMO_ENDED', 'PROMO_DELETED')
+GROUP BY eventType
+"""
+
+OFFSET_GAPS_SQL = """
+WITH pos AS (
+  SELECT DISTINCT 'promo' AS topic, partition, "offset" FROM promo_events
+  UNION SELECT DISTINCT 'promo', partition, "offset" FROM promo_feed
+  UNION SELECT DISTINCT 'book', partition, "offset" FROM book_events
+  UNION SELECT DISTINCT 'book', partition, "offset" FROM book_feed
+), nxt AS (
+  SELECT topic, partition, "offset" AS after_offset,
+         lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS next_offset
+  FROM pos
+)
+SELECT topic, partition, after_offset, next_offset, next_offset - after_offset - 1 AS missing
+FROM nxt WHERE next_offset - after_offset > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH raw AS (
+  SELECT topic, partition, "offset", "timestamp" FROM promo_feed
+  UNION ALL SELECT topic, partition, "offset", "timestamp" FROM book_feed
+), prior AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM raw
+)
+SELECT topic, partition, "offset", "timestamp",
+       CAST(floor((epoch_us(before) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM prior WHERE "timestamp" < before
+"""
+
+PROMO_ID_ACROSS_BOOKS_SQL = """
+WITH pe AS (SELECT * FROM promo_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+r AS (SELECT lower(payload.promoId) AS promo_id, lower(payload.bookId) AS book_id FROM pe
+      WHERE payload IS NOT NULL AND payload.promoId IS NOT NULL AND payload.bookId IS NOT NULL)
+SELECT promo_id, count(DISTINCT book_id) AS book_count, list(DISTINCT book_id ORDER BY book_id) AS book_ids,
+       count(*) AS "rows"
+FROM r GROUP BY promo_id HAVING count(DISTINCT book_id) >= 2
+"""

@@ -7,14 +7,14 @@ so the join is turned into an equi-join whose size equals the output:
 
 1. Number the book rows of each book (``i = 1, 2, ...``) and give every change
    the count ``n`` of book rows of its book before it.
-2. Number the changes of each (book, promo) pair; the next change of the pair
-   ends a version, so an upsert covers book rows ``n+1 .. hi``, where ``hi`` is
-   the ``n`` of the next change or the book's total.
+2. Number the changes of each (book, promo) pair (in the same pass); the next
+   change of the pair ends a version, so an upsert covers book rows ``n+1 .. hi``,
+   where ``hi`` is the ``n`` of the next change or the book's total.
 3. Expand each upsert over the positions it covers (in bounded blocks), collect
    per position, sort by the upsert's position in its book's log (a long, cheaper
    to sort than the order struct) and join to the book rows.
 
-Both numberings use :func:`shelfmark.operators.sequence.running_count`, which
+The numberings use :func:`shelfmark.operators.sequence.running_count`, which
 splits hot books over many tasks.
 """
 
@@ -54,16 +54,17 @@ def stamp_books(changes: DataFrame, books: DataFrame, carry: list[str] | None =
         F.lit(None).cast("string").alias("promo_id"), F.lit(None).cast("string").alias("action"),
         F.lit(None).cast("int").alias("value"), F.struct(*carried).alias("_row"),
         F.lit(None).cast(changes.select(carry_struct.alias("c")).schema["c"].dataType).alias("_carry"))
-    # At equal ``ord`` a change comes before a probe placed right after it.
-    counted = materialize(running_count(promo_side.unionByName(book_side), ["book_id"],
-                                        [F.col("ord"), F.col("_is_book")], "_n",
-                                        weight=F.col("_is_book"), total="_books",
-                                        also={"_pos": None}))
+    # At equal ``ord`` a change comes before a probe placed right after it.  ``_n``: book rows
+    # of the book before the row; ``_pos``: rows of the book before it; ``_k``: changes of the
+    # same (book, promotion) before it -- all from one shuffle.
+    rows = promo_side.unionByName(book_side).withColumn("_pk", F.coalesce(F.col("promo_id"), F.lit("")))
+    counted = materialize(running_count(
+        rows, ["book_id"], [F.col("ord"), F.col("_is_book")], "_n", weight=F.col("_is_book"), total="_books",
+        also={"_pos": None, "_k": (~F.col("_is_book"), ["_pk"])}))
 
     positions = counted.filter("_is_book").select("book_id", (F.col("_n") + 1).alias("_i"), "_row")
-    versions = materialize(running_count(
-        counted.filter(~F.col("_is_book")).select("book_id", "promo_id", "action", "value", "ord", "_n", "_books", "_pos", "_carry"),
-        ["book_id", "promo_id"], [F.col("ord")], "_k"))
+    versions = counted.filter(~F.col("_is_book")).select(
+        "book_id", "promo_id", "action", "value", "ord", "_n", "_books", "_pos", "_carry", "_k")
     following = versions.select("book_id", "promo_id", (F.col("_k") - 1).alias("_k"), F.col("_n").alias("_next_n"))
     spans = (versions.filter(F.col("action") == UPSERT)
                      .join(following, ["book_id", "promo_id", "_k"], "left")

@@ -38,33 +38,42 @@ def running_count(df: DataFrame, keys: list[str], order: list, name: str,
     :func:`order_slice` of ``ord``).
 
     ``total``, when given, names a column with the sum of ``weight`` over the whole key.
-    ``also`` maps further output names to further weights, counted in the same pass.
+    ``also`` maps further output names to further weights, or to ``(weight, extra_keys)`` to
+    count within a finer key.  All counts share one shuffle on (key, slice): hash
+    partitioning on those columns already clusters every finer key.
     """
-    counts = {name: weight, **(also or {})}
+    counts = {name: (weight, [])}
+    for out_name, spec in (also or {}).items():
+        counts[out_name] = spec if isinstance(spec, tuple) else (spec, [])
     if slice_col is None:
         slice_col = order_slice(F.col("ord"))
     sliced = df.withColumn(_SLICE, slice_col)
-    for i, (out, wt) in enumerate(counts.items()):
+    groups: dict = {}
+    for i, (wt, extra_keys) in enumerate(counts.values()):
         w = F.lit(1) if wt is None else F.when(wt, 1).otherwise(0)
         sliced = sliced.withColumn(f"{_W}{i}", w.cast("long"))
-    part = Window.partitionBy(*keys, _SLICE)
-    before = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        groups.setdefault(tuple(extra_keys), []).append(i)
     local = sliced
-    for i in range(len(counts)):
-        local = (local.withColumn(f"_local{i}", F.coalesce(F.sum(f"{_W}{i}").over(before), F.lit(0)))
-                      .withColumn(f"_cnt{i}", F.sum(f"{_W}{i}").over(part)))
-    per_slice = local.groupBy(*keys, _SLICE).agg(
-        *[F.first(f"_cnt{i}").alias(f"_cnt{i}") for i in range(len(counts))])
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice
-    for i in range(len(counts)):
-        offsets = offsets.withColumn(f"_before{i}", F.coalesce(F.sum(f"_cnt{i}").over(earlier), F.lit(0)))
-    extra = []
-    if total:
-        offsets = offsets.withColumn(total, F.sum("_cnt0").over(Window.partitionBy(*keys)))
-        extra = [total]
-    offsets = offsets.select(*keys, _SLICE, *[f"_before{i}" for i in range(len(counts))], *extra)
-    out = local.join(offsets, [*keys, _SLICE])
+    for extra_keys, idxs in groups.items():
+        part = Window.partitionBy(*keys, _SLICE, *extra_keys)
+        before = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        for i in idxs:
+            local = (local.withColumn(f"_local{i}", F.coalesce(F.sum(f"{_W}{i}").over(before), F.lit(0)))
+                          .withColumn(f"_cnt{i}", F.sum(f"{_W}{i}").over(part)))
+    out = local
+    for extra_keys, idxs in groups.items():
+        gkeys = [*keys, *extra_keys]
+        per_slice = local.groupBy(*gkeys, _SLICE).agg(*[F.first(f"_cnt{i}").alias(f"_cnt{i}") for i in idxs])
+        earlier = Window.partitionBy(*gkeys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_slice
+        for i in idxs:
+            offsets = offsets.withColumn(f"_before{i}", F.coalesce(F.sum(f"_cnt{i}").over(earlier), F.lit(0)))
+        extra = []
+        if total and 0 in idxs:
+            offsets = offsets.withColumn(total, F.sum("_cnt0").over(Window.partitionBy(*gkeys)))
+            extra = [total]
+        offsets = offsets.select(*gkeys, _SLICE, *[f"_before{i}" for i in idxs], *extra)
+        out = out.join(offsets, [*gkeys, _SLICE])
     for i, name_i in enumerate(counts):
         out = out.withColumn(name_i, F.col(f"_local{i}") + F.col(f"_before{i}"))
     drop = [_SLICE] + [f"{p}{i}" for i in range(len(counts)) for p in (_W, "_local", "_cnt", "_before")]

@@ -97,10 +97,11 @@ def enrich_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch replay of both raw topics from their first offset: every accepted book record
     stamped with the promotions active at its position, with its output wire JSON."""
     changes = list_changes(_feed_changes(decoded_promo_feed(spark, data_dir)))
-    books = _feed_books(decoded_book_feed(spark, data_dir), ["key_bytes"])
+    landed_books = decoded_book_feed(spark, data_dir)
+    books = _feed_books(landed_books, ["key_bytes"])
     stamped = stamp_books(changes.select("book_id", "promo_id", "action", "value", "ord"), books) \
         .withColumn("discount", best_discount(F.col("active_promos")))
-    payloads = decoded_book_feed(spark, data_dir).filter(F.col("reason").isNull()).select(
+    payloads = landed_books.filter(F.col("reason").isNull()).select(
         "partition", "offset", "event_id", "event_type", "occurred_at", "payload_is_null",
         *[c for c in BOOK_COLUMNS.values() if c not in ("book_id", "active_promos", "discount")])
     j = stamped.drop("ord").join(payloads, ["partition", "offset"])

@@ -198,7 +198,7 @@ def key_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = prep(decoded_promo_feed(spark, data_dir)).unionByName(prep(decoded_book_feed(spark, data_dir)))
     kind = (F.when(F.col("key").isNull(), "null_key")
              .when(F.col("key") == F.col("_raw_book_id"), None)
-             .when(F.lower(F.col("key")) == F.lower(F.col("_raw_book_id")), "case_only")
+             .when(F.lower(F.trim(F.col("key"))) == F.lower(F.trim(F.col("_raw_book_id"))), "case_only")
              .otherwise("other"))
     return rows.withColumn("kind", kind).filter(F.col("kind").isNotNull()).select(
         "topic", "partition", "offset", "key", "book_id", "kind")

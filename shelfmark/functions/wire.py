@@ -1,6 +1,6 @@
 """Typed reading and writing of wire JSON.
 
-Spark's JSON reader is laxer than the service's mapper (it ignores unknown
+Spark's JSON reader is laxer than the wire format allows (it ignores unknown
 fields and accepts single quotes) and loses digits of nine-decimal instants, so
 values are parsed with ``try_parse_json`` into VARIANT, checked field by field
 and then cast.  Every helper returns a column expression; nothing leaves the JVM.

@@ -58,12 +58,13 @@ def running_count(df: DataFrame, keys: list[str], order: list, name: str,
         part = Window.partitionBy(*keys, _SLICE, *extra_keys)
         before = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         for i in idxs:
-            local = (local.withColumn(f"_local{i}", F.coalesce(F.sum(f"{_W}{i}").over(before), F.lit(0)))
-                          .withColumn(f"_cnt{i}", F.sum(f"{_W}{i}").over(part)))
+            local = local.withColumn(f"_local{i}", F.coalesce(F.sum(f"{_W}{i}").over(before), F.lit(0)))
     out = local
     for extra_keys, idxs in groups.items():
         gkeys = [*keys, *extra_keys]
-        per_slice = local.groupBy(*gkeys, _SLICE).agg(*[F.first(f"_cnt{i}").alias(f"_cnt{i}") for i in idxs])
+        # Slice totals straight from the input: a map-side combined sum, not a second pass
+        # over the windowed rows.
+        per_slice = sliced.groupBy(*gkeys, _SLICE).agg(*[F.sum(f"{_W}{i}").alias(f"_cnt{i}") for i in idxs])
         earlier = Window.partitionBy(*gkeys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = per_slice
         for i in idxs:
@@ -76,7 +77,7 @@ def running_count(df: DataFrame, keys: list[str], order: list, name: str,
         out = out.join(offsets, [*gkeys, _SLICE])
     for i, name_i in enumerate(counts):
         out = out.withColumn(name_i, F.col(f"_local{i}") + F.col(f"_before{i}"))
-    drop = [_SLICE] + [f"{p}{i}" for i in range(len(counts)) for p in (_W, "_local", "_cnt", "_before")]
+    drop = [_SLICE] + [f"{p}{i}" for i in range(len(counts)) for p in (_W, "_local", "_before")]
     return out.drop(*drop)
 
 

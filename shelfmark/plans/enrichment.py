@@ -142,7 +142,7 @@ def latest_book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_local_enrichment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book rows whose list would differ if state were kept per topic partition and book
-    (the unrepartitioned service) instead of per book."""
+    (a consumer that does not repartition by book) instead of per book."""
     changes = list_changes(promo_log(spark, data_dir))
     books = book_log(spark, data_dir)
     glob = enriched_archive(spark, data_dir, changes=changes)

@@ -45,7 +45,7 @@ def decode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record of both topics the service would fail on, with its first reason,
+    """Every raw record of both topics that the enrichment cannot accept, with its first reason,
     raw key and value bytes and record timestamp (the quarantine)."""
     cols = ["topic", "partition", "offset", "reason", F.col("key_bytes").alias("key"), "value", "timestamp"]
     promo = decoded_promo_feed(spark, data_dir).filter(F.col("reason").isNotNull()).select(*cols)
@@ -140,7 +140,7 @@ def append_feed_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived book events as wire JSON documents in the service's output format."""
+    """The archived book events as wire JSON documents in the enrichment's output format."""
     ev = tables.once_per_position(tables.book_events(spark, data_dir))
     p = F.col("payload")
     payload = F.struct(*[(instant_json(p[k]) if k == "timestamp" else p[k]).alias(k) for k in BOOK_COLUMNS])

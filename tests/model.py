@@ -1,6 +1,6 @@
 """A sequential model of the store rules: replays the logs one row at a time.
 
-Used as the brute-force reference for the distributed jobs.
+Used as the brute-force check of the distributed jobs.
 """
 
 import pyarrow.parquet as pq

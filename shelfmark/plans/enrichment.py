@@ -259,3 +259,30 @@ def approx_discount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     g = e.groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count("*").alias("events"), q.alias("_q"))
     return g.select("day", "events", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
+
+
+# DuckDB statements of derived results, built on the independent statement above.
+AUDIT_ENRICHED_BOOKS_SQL = f"""
+WITH e AS ({ENRICH_BOOKS_ASOF_SQL}),
+be AS (SELECT partition, "offset", min("timestamp") AS ts FROM book_events GROUP BY ALL)
+SELECT e.partition, e."offset", e.event_id, e.book_id, be.ts AS record_timestamp,
+       CAST(len(e.active_promos) AS INTEGER) AS promo_count, e.discount
+FROM e JOIN be ON be.partition = e.partition AND be."offset" = e."offset"
+"""
+
+DISCOUNT_DISTRIBUTION_SQL = f"""
+WITH e AS ({ENRICH_BOOKS_ASOF_SQL})
+SELECT discount, count(*) AS events, count(DISTINCT book_id) AS books,
+       count(*) / sum(count(*)) OVER () AS share
+FROM e GROUP BY discount
+"""
+
+ENRICHMENT_COVERAGE_DAILY_SQL = f"""
+WITH e AS ({ENRICH_BOOKS_ASOF_SQL}),
+be AS (SELECT partition, "offset", min("timestamp") AS ts FROM book_events GROUP BY ALL),
+d AS (SELECT CAST(be.ts AS DATE) AS day, e.* FROM e JOIN be USING (partition, "offset"))
+SELECT day, count(*) AS events, count(*) FILTER (WHERE len(active_promos) > 0) AS promoted,
+       (count(*) FILTER (WHERE len(active_promos) > 0)) / count(*) AS coverage,
+       avg(discount) AS mean_discount, avg(len(active_promos)) AS mean_promos
+FROM d GROUP BY day
+"""

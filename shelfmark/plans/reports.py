@@ -251,3 +251,51 @@ SELECT promo_id, count(DISTINCT book_id) AS book_count, list(DISTINCT book_id OR
        count(*) AS "rows"
 FROM r GROUP BY promo_id HAVING count(DISTINCT book_id) >= 2
 """
+
+HOT_BOOK_SKEW_SQL = """
+WITH pe AS (SELECT * FROM promo_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+be AS (SELECT * FROM book_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+p AS (SELECT lower(payload.bookId) AS book_id, count(*) AS promo_rows FROM pe
+      WHERE payload.bookId IS NOT NULL GROUP BY 1),
+b AS (SELECT lower(payload.bookId) AS book_id, count(*) AS book_rows FROM be
+      WHERE payload.bookId IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(p.book_id, b.book_id) AS book_id, coalesce(promo_rows, 0) AS promo_rows,
+             coalesce(book_rows, 0) AS book_rows FROM p FULL JOIN b ON p.book_id = b.book_id)
+SELECT CAST(row_number() OVER (ORDER BY promo_rows + book_rows DESC, book_id) AS INTEGER) AS rank, book_id,
+       promo_rows, book_rows, (promo_rows + book_rows) / sum(promo_rows + book_rows) OVER () AS share
+FROM j QUALIFY rank <= 20
+"""
+
+PROMO_EVENT_COUNTS_DAILY_SQL = """
+WITH pe AS (SELECT * FROM promo_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+be AS (SELECT * FROM book_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+r AS (SELECT 'promo' AS topic, CAST("timestamp" AS DATE) AS day, eventType AS event_type,
+             lower(payload.bookId) AS book_id FROM pe
+      UNION ALL
+      SELECT 'book', CAST("timestamp" AS DATE), eventType, lower(payload.bookId) FROM be)
+SELECT topic, day, event_type, count(*) AS events, count(DISTINCT book_id) AS books FROM r GROUP BY ALL
+"""
+
+PROMO_VALUE_DISTRIBUTION_SQL = """
+WITH pe AS (SELECT * FROM promo_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+u AS (SELECT CAST(date_trunc('month', CAST("timestamp" AS DATE)) AS DATE) AS month,
+             payload.promoValue AS promo_value,
+             lower(payload.bookId) AS book_id
+      FROM pe WHERE eventType IN ('PROMO_ACTIVATED', 'PROMO_UPDATED') AND payload.bookId IS NOT NULL
+        AND payload.promoId IS NOT NULL AND payload.promoValue IS NOT NULL)
+SELECT month, promo_value, count(*) AS upserts, count(DISTINCT book_id) AS books,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+FROM u GROUP BY month, promo_value
+"""
+
+BOOK_PRICE_HISTORY_SQL = """
+WITH be AS (SELECT * FROM book_events QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+b AS (SELECT lower(payload.bookId) AS book_id, partition, "offset", payload.price AS price, "timestamp" AS ts,
+             lag(payload.price) OVER w AS prev_price, row_number() OVER w AS n
+      FROM be WHERE payload.bookId IS NOT NULL
+      WINDOW w AS (PARTITION BY lower(payload.bookId) ORDER BY "timestamp", partition, "offset")),
+c AS (SELECT * FROM b WHERE n = 1 OR prev_price IS DISTINCT FROM price)
+SELECT book_id, partition, "offset", price, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY book_id ORDER BY ts, partition, "offset") AS valid_to
+FROM c
+"""

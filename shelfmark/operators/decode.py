@@ -124,13 +124,16 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
                              "p_pageCount": W.lenient_int, "p_discount": W.lenient_int,
                              "p_price": W.price, "p_timestamp": W.instant})
     null_event, malformed, unknown, bad = _envelope_checks(f, schemas.BOOK_PAYLOAD_FIELDS, typed)
-    d = d.withColumn("_authors", F.try_variant_get(f["p_authors"].v, "$", "array<variant>")) \
-         .withColumn("_promos", F.try_variant_get(f["p_activePromos"].v, "$", "array<variant>"))
-    authors_arr, promos_arr = F.col("_authors"), F.col("_promos")
+    d = d.withColumn("_promos", F.try_variant_get(f["p_activePromos"].v, "$", "array<variant>"))
+    promos_arr = F.col("_promos")
     unknown = unknown | F.coalesce(
         F.exists(promos_arr, lambda e: ~W.only_keys(W.of(e), schemas.PROMO_INFO_FIELDS)), F.lit(False))
-    bad_authors = ~W.is_null(f["p_authors"]) & (
-        ~W.is_array(f["p_authors"]) | F.coalesce(F.exists(authors_arr, lambda e: ~W.text_ok(W.of(e))), F.lit(False)))
+    # Authors must be an array of scalars; its type string (already computed) says so without
+    # looking at the elements one by one.
+    authors_t = f["p_authors"].t
+    bad_authors = ~W.is_null(f["p_authors"]) & F.coalesce(
+        ~authors_t.startswith("ARRAY<") | authors_t.contains("OBJECT<") | authors_t.startswith("ARRAY<ARRAY<"),
+        F.lit(True))
 
     def bad_entry(e):
         j = W.of(e)
@@ -155,7 +158,7 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
     cols = {
         "book_id": W.uuid_text(f["p_bookId"]),
         "title": W.text(f["p_title"]),
-        "authors": F.transform(authors_arr, lambda e: W.text(W.of(e))),
+        "authors": F.try_variant_get(f["p_authors"].v, "$", "array<string>"),
         "description": W.text(f["p_description"]),
         "cover_image": W.text(f["p_coverImage"]),
         "category": W.text(f["p_category"]),
@@ -169,11 +172,11 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
         "status": W.text(f["p_status"]),
         "payload_timestamp": typed["p_timestamp"],
     }
-    coerced = F.filter(F.array(
+    coerced = F.array_compact(F.array(
         *[F.when(W.int_coerced(f[f"p_{k}"]), F.struct(F.lit(f"payload.{k}").alias("field"),
                                                       F.to_json(f[f"p_{k}"].v).alias("sent"),
                                                       typed[f"p_{k}"].alias("decoded")))
-          for k in ("publishedYear", "pageCount", "discount")]), lambda x: x.isNotNull())
+          for k in ("publishedYear", "pageCount", "discount")]))
     promo_coerced = F.transform(F.filter(F.coalesce(promos_arr, F.array().cast("array<variant>")),
                                          lambda e: W.int_coerced(W.of(F.try_variant_get(e, "$.value", "variant")))),
                                 lambda e: F.struct(F.lit("payload.activePromos.value").alias("field"),

@@ -15,12 +15,15 @@ from shelfmark.session import materialize
 from shelfmark.sources import tables
 
 
-def _landed(decoded: DataFrame) -> DataFrame:
+def _landed(decoded: DataFrame, columns: list | None = None) -> DataFrame:
     """Write the decoded records (typed columns, reason, raw bytes) once and read them back.
 
     Decoding is a map-only pass; landing it means every report filters and aggregates typed
-    columns, and Catalyst never pushes those filters back into the JSON checks.
+    columns, and Catalyst never pushes those filters back into the JSON checks.  ``columns``
+    narrows what is written (and so what is computed).
     """
+    if columns is not None:
+        return materialize(decoded.select(*columns))
     return materialize(decoded.drop(*[c for c in decoded.columns if c.endswith(("__v", "__t", "__k", "__x"))]))
 
 
@@ -48,9 +51,9 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record of both topics that the enrichment cannot accept, with its first reason,
     raw key and value bytes and record timestamp (the quarantine)."""
     cols = ["topic", "partition", "offset", "reason", F.col("key_bytes").alias("key"), "value", "timestamp"]
-    promo = decoded_promo_feed(spark, data_dir).filter(F.col("reason").isNotNull()).select(*cols)
-    book = decoded_book_feed(spark, data_dir).filter(F.col("reason").isNotNull()).select(*cols)
-    return promo.unionByName(book)
+    promo = _landed(decode_promo_records(tables.promo_feed(spark, data_dir)), cols)
+    book = _landed(decode_book_records(tables.book_feed(spark, data_dir)), cols)
+    return promo.unionByName(book).filter(F.col("reason").isNotNull())
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:

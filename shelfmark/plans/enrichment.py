@@ -122,12 +122,15 @@ SNAPSHOT_COLUMNS = ["book_id", "partition", "offset", "event_id", "event_type",
                     "active_promos", "discount", "status", "payload_timestamp"]
 
 
-def book_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived book rows (one per position) with the payload fields in snake case."""
+def payloads_at(spark: SparkSession, data_dir: str, positions: DataFrame) -> DataFrame:
+    """Stored payload fields (snake case) of the archived book rows at ``positions``
+    (``partition, offset``).  Only those rows are shuffled -- the wide archive is never
+    de-duplicated as a whole; copies of a row are identical, so one is kept after the join."""
     from shelfmark.schemas import BOOK_COLUMNS
     ev = tables.book_events(spark, data_dir)
     cols = [F.col(f"payload.{k}").alias(BOOK_COLUMNS[k]) for k in BOOK_FIELDS]
-    return tables.once_per_position(ev.select("partition", "offset", F.col("eventType").alias("event_type"), *cols))
+    wide = ev.select("partition", "offset", "timestamp", F.col("eventType").alias("event_type"), *cols)
+    return wide.join(positions, ["partition", "offset"], "left_semi").dropDuplicates(["partition", "offset"])
 
 
 def latest_book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def latest_book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = e.groupBy("book_id").agg(F.max_by(F.struct("partition", "offset", "event_id", "active_promos",
                                                          "discount"), F.col("ord")).alias("_l"))
     latest = latest.select("book_id", "_l.*")
-    payload = book_payloads(spark, data_dir).drop("active_promos", "discount")
+    payload = payloads_at(spark, data_dir, latest.select("partition", "offset")).drop("active_promos", "discount")
     return latest.join(payload, ["partition", "offset"]).select(*SNAPSHOT_COLUMNS)
 
 

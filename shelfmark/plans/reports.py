@@ -25,21 +25,25 @@ def book_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive_rows(spark, data_dir):
+    """Both archives, one row per position, with a 256-bit digest of the normalised payload
+    (ids lower-cased) so that copies are compared without shuffling whole payloads."""
+    def digest(payload_json):
+        return F.sha2(F.coalesce(payload_json, F.lit("null")), 256)
+
     cols = ["eventId", "eventType", "payload", "partition", "offset", "timestamp"]
-    p = tables.once_per_position(tables.promo_events(spark, data_dir).select(*cols))
+    p = tables.promo_events(spark, data_dir).select(*cols)
     p = p.select(F.lit("promo_events").alias("source"), "eventId", "eventType",
-                 F.when(F.col("payload").isNotNull(), F.to_json(F.col("payload").withField(
-                     "promoId", F.lower("payload.promoId")).withField("bookId", F.lower("payload.bookId")),
-                     {"ignoreNullFields": "false"})).alias("payload_norm"),
-                 canonical_id(F.col("payload.bookId")).alias("book_id"), "partition", "offset", "timestamp")
-    b = tables.once_per_position(tables.book_events(spark, data_dir).select(*cols))
+                 digest(F.to_json(F.col("payload").withField("promoId", F.lower("payload.promoId"))
+                                  .withField("bookId", F.lower("payload.bookId")),
+                                  {"ignoreNullFields": "false"})).alias("payload_norm"),
+                 "partition", "offset", "timestamp")
+    b = tables.book_events(spark, data_dir).select(*cols)
     b = b.select(F.lit("book_events").alias("source"), "eventId", "eventType",
-                 F.when(F.col("payload").isNotNull(), F.to_json(F.col("payload").withField(
-                     "bookId", F.lower("payload.bookId")).withField(
+                 digest(F.to_json(F.col("payload").withField("bookId", F.lower("payload.bookId")).withField(
                      "activePromos", F.transform("payload.activePromos", lambda x: x.withField("id", F.lower(x["id"])))),
                      {"ignoreNullFields": "false"})).alias("payload_norm"),
-                 canonical_id(F.col("payload.bookId")).alias("book_id"), "partition", "offset", "timestamp")
-    return p.unionByName(b)
+                 "partition", "offset", "timestamp")
+    return tables.once_per_position(p).unionByName(tables.once_per_position(b))
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

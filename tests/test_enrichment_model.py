@@ -98,3 +98,27 @@ def test_churn_matches_model(spark, case):
         expected[(r["timestamp"].date(), cls)] += 1
     got = {(r["day"], r["class"]): r["events"] for r in history.promo_churn_daily(spark, d).collect()}
     assert got == dict(expected)
+
+
+def test_small_expansion_blocks_give_same_rows(spark, small_dir, monkeypatch):
+    """Upserts covering many book positions are expanded block by block; shrinking the block
+    makes every long-lived promotion cross many block boundaries."""
+    import shelfmark.operators.asof as asof
+    promos = read_rows(os.path.join(small_dir, "promo_events.parquet"))
+    books = read_rows(os.path.join(small_dir, "book_events.parquet"))
+    expected, _ = replay(promos, books)
+    monkeypatch.setattr(asof, "EXPANSION_BLOCK", 3)
+    got = {(r["partition"], r["offset"]): _as_list(r["active_promos"])
+           for r in enrichment.enrich_books_asof(spark, small_dir).collect()}
+    assert got == expected
+
+
+def test_enrich_books_asof_matches_model_at_larger_scale(spark):
+    """At the 0.1 scale the hot book's long-lived promotions span more than one expansion block."""
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    promos = read_rows(os.path.join(d, "promo_events.parquet"))
+    books = read_rows(os.path.join(d, "book_events.parquet"))
+    expected, _ = replay(promos, books)
+    got = {(r["partition"], r["offset"]): (_as_list(r["active_promos"]), r["discount"])
+           for r in enrichment.enrich_books_asof(spark, d).collect()}
+    assert got == {k: (lst, discount(lst)) for k, lst in expected.items()}

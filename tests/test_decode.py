@@ -102,3 +102,26 @@ def test_book_round_trip(spark, small_dir, tmp_path):
         assert r["price"] == p["price"]
         assert [(x["id"], x["value"]) for x in r["active_promos"]] == \
             [((x["id"] or "").lower() or None, x["value"]) for x in (p["activePromos"] or [])]
+
+
+def test_enriched_feed_value_is_complete_wire_json(spark, small_dir):
+    import json as js
+    import re
+    from decimal import Decimal
+    rows = feeds.enrich_book_feed(spark, small_dir).collect()
+    assert rows
+    decoded = {(r["partition"], r["offset"]): r for r in feeds.decode_book_events(spark, small_dir).collect()}
+    fields = ["bookId", "title", "authors", "description", "coverImage", "category", "publisher", "publishedYear",
+              "language", "pageCount", "price", "activePromos", "discount", "status", "timestamp"]
+    for r in rows:
+        doc = js.loads(r["value"], parse_float=Decimal)
+        assert list(doc) == ["eventId", "eventType", "occurredAt", "payload"]
+        p = doc["payload"]
+        assert list(p) == fields
+        assert p["bookId"] == r["book_id"] == r["book_id"].lower()
+        assert p["discount"] == r["discount"]
+        assert [(e["id"], e["value"]) for e in p["activePromos"]] == [(e["id"], e["value"]) for e in r["active_promos"]]
+        src = decoded[(r["partition"], r["offset"])]
+        assert (p["price"] is None and src["price"] is None) or Decimal(p["price"]) == src["price"]
+        for instant in (doc["occurredAt"], p["timestamp"]):
+            assert instant is None or re.fullmatch(r"-?\d+\.\d{9}", str(instant))

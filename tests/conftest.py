@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 from shelfmark.session import builder
 

@@ -8,20 +8,30 @@ as a whole.  ``enrich_book_feed`` also accepts ``--format kafka-shape``, writing
 """
 
 import argparse
+import inspect
 import uuid
 
 from shelfmark.plans import enrichment, feeds, history, reports, store
 from shelfmark.session import builder
 from shelfmark.streaming import jobs as streams
 
+def _is_job(fn) -> bool:
+    """A job takes ``(spark, data_dir)``; any further parameters have defaults."""
+    try:
+        params = list(inspect.signature(fn).parameters.values())
+    except (TypeError, ValueError):
+        return False
+    return ([p.name for p in params[:2]] == ["spark", "data_dir"]
+            and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+
+
 JOBS = {}
 for module in (enrichment, store, history, feeds, reports, streams):
     for name in dir(module):
         fn = getattr(module, name)
-        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-            code = getattr(fn, "__code__", None)
-            if code and code.co_varnames[:2] == ("spark", "data_dir"):
-                JOBS[name] = fn
+        if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+                and _is_job(fn)):
+            JOBS[name] = fn
 
 
 def write_table(df, out_dir: str, fmt: str = "parquet") -> str:

@@ -61,3 +61,17 @@ def test_daily_snapshots_end_at_refreshed_store(spark, small_dir):
                  for r in store.refresh_promo_snapshot(spark, small_dir).collect()}
     for b, lst in last.items():
         assert refreshed[b] == lst
+
+
+def test_roll_forward_day_by_day_matches_one_pass(spark, small_dir, tmp_path):
+    one_pass = history.daily_active_snapshots(spark, small_dir).collect()
+    days = sorted({r["day"] for r in one_pass})[:4]
+    expected = {(r["day"], r["book_id"]): _lst(r["promos"]) for r in one_pass if r["day"] in days}
+    got, prev = {}, None
+    import datetime as dt
+    d = days[0]
+    while d <= days[-1]:
+        for r in history.roll_forward_day(spark, small_dir, str(tmp_path), d, prev).collect():
+            got[(r["day"], r["book_id"])] = _lst(r["promos"])
+        prev, d = d, d + dt.timedelta(days=1)
+    assert got == expected

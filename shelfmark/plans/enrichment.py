@@ -81,8 +81,10 @@ def invalid_enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_enrichment_window(spark: SparkSession, data_dir: str,
                                start: dt.datetime = dt.datetime(2025, 11, 1, tzinfo=UTC),
-                               end: dt.datetime = dt.datetime(2025, 11, 8, tzinfo=UTC)) -> DataFrame:
-    """Enriched rows for book rows with start <= record timestamp < end only.
+                               end: dt.datetime = dt.datetime(2025, 11, 8, tzinfo=UTC),
+                               with_day: bool = False) -> DataFrame:
+    """Enriched rows for book rows with start <= record timestamp < end only (``with_day`` adds
+    the UTC day of the book row, for :func:`overwrite_days`).
 
     History before the window is compacted to the promotions live at its start (their
     upserts keep their log position, so list order is kept); only changes inside the
@@ -95,7 +97,16 @@ def backfill_enrichment_window(spark: SparkSession, data_dir: str,
     window_changes = before.select("book_id", "promo_id", "action", "value", "ord").unionByName(
         inside.select("book_id", "promo_id", "action", "value", "ord"))
     books = book_log(spark, data_dir).filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    return _from_snapshot(spark, data_dir, books=books, changes=window_changes).select(*ENRICHED_COLUMNS)
+    out = _from_snapshot(spark, data_dir, books=books, changes=window_changes)
+    return out.select(*ENRICHED_COLUMNS, utc_day(F.col("ts")).alias("day")) if with_day else \
+        out.select(*ENRICHED_COLUMNS)
+
+
+def overwrite_days(df: DataFrame, table_path: str) -> None:
+    """Write enriched rows into a table partitioned by ``day``, replacing only the days present
+    in ``df`` (dynamic partition overwrite): a backfill leaves every other day untouched."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("day").parquet(table_path))
 
 
 def lookup_active_promos(spark: SparkSession, data_dir: str) -> DataFrame:

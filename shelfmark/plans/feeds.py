@@ -56,9 +56,15 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo.unionByName(book).filter(F.col("reason").isNotNull())
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per rejected raw record with its first reason."""
-    return rejected_records(spark, data_dir).select("topic", "partition", "offset", "reason")
+def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """One row per rejected raw record with its first reason.  ``strict`` makes the job fail
+    on a rejected record instead of listing it."""
+    rejected = rejected_records(spark, data_dir).select("topic", "partition", "offset", "reason")
+    if strict:
+        rejected = rejected.withColumn("reason", F.raise_error(F.concat(
+            F.lit("rejected record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"), F.lit("/"),
+            F.col("offset").cast("string"), F.lit(": "), F.col("reason"))).cast("string"))
+    return rejected
 
 
 
@@ -152,6 +158,12 @@ def encode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select("partition", "offset", doc.alias("json"))
 
 
+def write_log(df: DataFrame, path: str) -> None:
+    """Write an encoded log with one file group per topic partition, in offset order."""
+    (df.repartition("partition").sortWithinPartitions("partition", "offset")
+       .write.partitionBy("partition").parquet(path))
+
+
 def encode_promo_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived promotion events as a replayable wire JSON log (partition, offset order)."""
     ev = tables.once_per_position(tables.promo_events(spark, data_dir))

@@ -75,3 +75,26 @@ def test_roll_forward_day_by_day_matches_one_pass(spark, small_dir, tmp_path):
             got[(r["day"], r["book_id"])] = _lst(r["promos"])
         prev, d = d, d + dt.timedelta(days=1)
     assert got == expected
+
+
+def test_backfill_overwrites_only_its_days(spark, small_dir, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    utc = dt.timezone.utc
+    table = str(tmp_path / "enriched")
+    full = enrichment.backfill_enrichment_window(spark, small_dir, dt.datetime(2025, 10, 1, tzinfo=utc),
+                                                 dt.datetime(2026, 1, 1, tzinfo=utc), with_day=True)
+    enrichment.overwrite_days(full.withColumn("discount", F.lit(-999)), table)
+    window = enrichment.backfill_enrichment_window(spark, small_dir, with_day=True)
+    enrichment.overwrite_days(window, table)
+    rows = spark.read.parquet(table).collect()
+    inside = {(r["partition"], r["offset"]) for r in window.collect()}
+    assert len(rows) == full.count()
+    assert all((r["discount"] != -999) == ((r["partition"], r["offset"]) in inside) for r in rows)
+
+
+def test_strict_validation_fails(spark, small_dir):
+    import pytest
+    from shelfmark.plans import feeds
+    with pytest.raises(Exception):
+        feeds.validate_events(spark, small_dir, strict=True).collect()

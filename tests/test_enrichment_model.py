@@ -122,3 +122,32 @@ def test_enrich_books_asof_matches_model_at_larger_scale(spark):
     got = {(r["partition"], r["offset"]): (_as_list(r["active_promos"]), r["discount"])
            for r in enrichment.enrich_books_asof(spark, d).collect()}
     assert got == {k: (lst, discount(lst)) for k, lst in expected.items()}
+
+
+def test_expired_promos_still_listed_matches_model(spark, small_dir):
+    from tests.model import classify
+    promos = read_rows(os.path.join(small_dir, "promo_events.parquet"))
+    books = read_rows(os.path.join(small_dir, "book_events.parquet"))
+    log = [(r["timestamp"], 0, r["partition"], r["offset"], r) for r in promos]
+    log += [(r["timestamp"], 1, r["partition"], r["offset"], r) for r in books
+            if r["payload"] is not None and r["payload"].get("bookId") is not None]
+    log.sort(key=lambda x: x[:4])
+    expected, lists = set(), {}
+    for ts, kind, part, off, r in log:
+        book = r["payload"]["bookId"].lower() if r["payload"] and r["payload"].get("bookId") else None
+        if kind == 1:
+            for pid, start, end in lists.get(book, []):
+                if end is not None and end < ts:
+                    expected.add((part, off, pid, "ended"))
+                elif start is not None and start > ts:
+                    expected.add((part, off, pid, "not_started"))
+            continue
+        action = classify(r)
+        pid = r["payload"]["promoId"].lower() if action != "skip" and r["payload"].get("promoId") else None
+        if action in ("upsert", "remove") and pid is not None:
+            lists[book] = [e for e in lists.get(book, []) if e[0] != pid]
+        if action == "upsert":
+            lists[book].append((pid, r["payload"]["startDate"], r["payload"]["endDate"]))
+    got = {(r["partition"], r["offset"], r["promo_id"], r["kind"])
+           for r in enrichment.expired_promos_still_listed(spark, small_dir).collect()}
+    assert got == expected

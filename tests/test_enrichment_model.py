@@ -151,3 +151,25 @@ def test_expired_promos_still_listed_matches_model(spark, small_dir):
     got = {(r["partition"], r["offset"], r["promo_id"], r["kind"])
            for r in enrichment.expired_promos_still_listed(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_incoming_discount_mismatch_matches_model(spark, small_dir):
+    from collections import defaultdict
+    promos = read_rows(os.path.join(small_dir, "promo_events.parquet"))
+    books = read_rows(os.path.join(small_dir, "book_events.parquet"))
+    enriched, _ = replay(promos, books)
+    by_pos = {(r["partition"], r["offset"]): r for r in books}
+    days = defaultdict(lambda: [0, 0, 0, 0])
+    for pos, lst in enriched.items():
+        p = by_pos[pos]["payload"]
+        c = days[by_pos[pos]["timestamp"].date()]
+        c[0] += 1
+        if p["discount"] is not None:
+            c[1] += 1
+            c[2] += p["discount"] != discount(lst)
+        if p["activePromos"] is not None:
+            incoming = [((e["id"] or "").lower() or None, e["value"]) for e in p["activePromos"]]
+            c[3] += incoming != lst
+    got = {r["day"]: [r["enriched"], r["with_incoming"], r["mismatched"], r["list_mismatched"]]
+           for r in enrichment.incoming_discount_mismatch(spark, small_dir).collect()}
+    assert got == dict(days)

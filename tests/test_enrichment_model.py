@@ -173,3 +173,25 @@ def test_incoming_discount_mismatch_matches_model(spark, small_dir):
     got = {r["day"]: [r["enriched"], r["with_incoming"], r["mismatched"], r["list_mismatched"]]
            for r in enrichment.incoming_discount_mismatch(spark, small_dir).collect()}
     assert got == dict(days)
+
+
+def test_partition_local_diff_matches_model(spark, small_dir):
+    import copy
+    promos = read_rows(os.path.join(small_dir, "promo_events.parquet"))
+    books = read_rows(os.path.join(small_dir, "book_events.parquet"))
+    glob, _ = replay(promos, books)
+
+    def local_key(rows):
+        out = []
+        for r in rows:
+            r = copy.deepcopy(r)
+            if r["payload"] is not None and r["payload"].get("bookId") is not None:
+                r["payload"]["bookId"] = f"{r['partition']}|{r['payload']['bookId'].lower()}"
+            out.append(r)
+        return out
+
+    local, _ = replay(local_key(promos), local_key(books))
+    expected = {k: (glob[k], local[k]) for k in glob if glob[k] != local[k]}
+    got = {(r["partition"], r["offset"]): (_as_list(r["active_promos"]), _as_list(r["local_promos"]))
+           for r in enrichment.partition_local_enrichment_diff(spark, small_dir).collect()}
+    assert got == expected

@@ -300,3 +300,13 @@ SELECT day, count(*) AS events, count(*) FILTER (WHERE len(active_promos) > 0) A
        avg(discount) AS mean_discount, avg(len(active_promos)) AS mean_promos
 FROM d GROUP BY day
 """
+
+DISCOUNT_BY_PUBLISHER_SQL = f"""
+WITH e AS ({ENRICH_BOOKS_ASOF_SQL}),
+be AS (SELECT partition, "offset", min(payload.publisher) AS publisher FROM book_events GROUP BY ALL),
+d AS (SELECT trim(be.publisher) AS publisher, e.* FROM e JOIN be USING (partition, "offset"))
+SELECT publisher, count(DISTINCT book_id) AS books,
+       count(DISTINCT book_id) FILTER (WHERE len(active_promos) > 0) AS promoted_books,
+       count(*) AS events, avg(discount) AS mean_discount
+FROM d GROUP BY publisher
+"""

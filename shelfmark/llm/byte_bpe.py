@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.runs import Memory, offsets_of, slices, text_bytes
+from shelfmark.llm.runs import KINDS, MARK, Memory, by_run, offsets_of, slices, text_bytes, word_cuts
 from shelfmark.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
@@ -92,7 +92,7 @@ class Codec:
         self.ids[[ord(c) for c in char.values()]] = list(ranks.values())
         self.whole = {t.decode(): c for t, c in char.items() if _is_text(t)}
         self.leading = np.zeros(max(ranks.values()) + 1, bool)
-        self.leading[[r for t, r in ranks.items() if t[0] == 32 or _KINDS[t[0]] & _MARK]] = True
+        self.leading[[r for t, r in ranks.items() if t[0] == 32 or KINDS[t[0]] & MARK]] = True
 
         pairs, careful = [], set()
         for token, rank in ranks.items():
@@ -159,36 +159,14 @@ class Codec:
         pieces are split and encoded: at a space with other white space on at most one side,
         and between an ASCII letter and ASCII punctuation.
         """
-        kinds = _KINDS[data]
-        before, after = np.roll(kinds, 1), np.roll(kinds, -1)
-        cut = (data == 32) & ((before & _VISIBLE_END | after & _VISIBLE_START) > 0)
-        cut |= (kinds & _MARK > 0) & (before & _LETTER > 0)
-        return _by_run(self.encoded, data, offsets, cut)
+        return by_run(self.encoded, data, offsets, word_cuts(data))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the token lists ``ids[offsets[i]:offsets[i + 1]]`` and their offsets.
 
         Lists are cut before tokens that start with a space or a mark; only distinct runs are decoded.
         """
-        return _by_run(self.decoded, ids, offsets, self.leading[ids])
-
-
-def _by_run(memory: Memory, values: np.ndarray, offsets: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Translate rows run by run; a run starts at every row and wherever ``cut`` is true."""
-    cut = np.append(cut, False)
-    cut[offsets] = True
-    starts = np.flatnonzero(cut[:-1])
-    result, lengths = memory(values, starts, np.append(starts[1:], len(values))[: len(starts)])
-    return result, offsets_of(lengths)[np.searchsorted(starts, offsets)]
-
-
-_LETTER, _MARK, _VISIBLE_END, _VISIBLE_START = 1, 2, 4, 8
-#: What a byte is in UTF-8 text.  Some bytes from 0x80 on may end, and four may begin, a
-#: white-space character; all visible ASCII characters are surely something else.
-_KINDS = np.array([
-    _LETTER * chr(b).isalpha() * (b < 128) + _MARK * (33 <= b < 127 and not chr(b).isalnum())
-    + _VISIBLE_END * (33 <= b < 127) + _VISIBLE_START * (33 <= b < 127 or b > 0xC2 and b not in (0xE1, 0xE2, 0xE3))
-    for b in range(256)], np.uint8)
+        return by_run(self.decoded, ids, offsets, self.leading[ids])
 
 
 def _is_text(token: bytes) -> bool:

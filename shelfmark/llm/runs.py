@@ -125,3 +125,34 @@ class Memory:
         places = places[inverse]
         lengths = self.offsets[places + 1] - self.offsets[places]
         return self.pool[spans(self.offsets[places], lengths)], lengths
+
+
+LETTER, MARK, VISIBLE_END, VISIBLE_START = 1, 2, 4, 8
+#: What a byte is in UTF-8 text.  Some bytes from 0x80 on may end, and four may begin, a
+#: white-space character; all visible ASCII characters are surely something else.
+KINDS = np.array([
+    LETTER * (b < 128 and chr(b).isalpha()) + MARK * (33 <= b < 127 and not chr(b).isalnum())
+    + VISIBLE_END * (33 <= b < 127) + VISIBLE_START * (33 <= b < 127 or b > 0xC2 and b not in (0xE1, 0xE2, 0xE3))
+    for b in range(256)], np.uint8)
+
+
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Where public tokenizers surely start a new word: at a space with other white space on at
+    most one side, and between an ASCII letter and ASCII punctuation."""
+    kinds = KINDS[data]
+    before, after = np.roll(kinds, 1), np.roll(kinds, -1)
+    cut = (data == 32) & ((before & VISIBLE_END | after & VISIBLE_START) > 0)
+    return cut | (kinds & MARK > 0) & (before & LETTER > 0)
+
+
+def by_run(memory: Memory, values: np.ndarray, offsets: np.ndarray, cut: np.ndarray, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Translate rows run by run: the results of every row, one after the other, and their offsets.
+
+    A run starts at every row and wherever ``cut`` is true; a first value of ``skip`` is left out.
+    """
+    cut = np.append(cut, False)
+    cut[offsets] = True
+    starts = np.flatnonzero(cut[:-1])
+    ends = np.append(starts[1:], len(values))[: len(starts)]
+    result, lengths = memory(values, starts if skip is None else starts + (values[starts] == skip), ends)
+    return result, offsets_of(lengths)[np.searchsorted(starts, offsets)]

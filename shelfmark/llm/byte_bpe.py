@@ -82,7 +82,7 @@ class Codec:
 
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         self.pattern = regex.compile(pattern)
-        self.encoded = Memory(self._encode_runs, np.int32, remembered)
+        self.encoded = Memory(self.encode_runs, np.int32, remembered)
         self.decoded = Memory(self._decode_runs, np.uint8, remembered)
 
         # The character of a token: that of its byte, or one beyond 512 without the surrogates.
@@ -135,7 +135,7 @@ class Codec:
                 left = [(k, s) for k, s, rounds in got if rounds == ROUNDS]
         return out
 
-    def _encode_runs(self, runs: list[bytes]) -> tuple[np.ndarray, list[int]]:
+    def encode_runs(self, runs: list[bytes]) -> tuple[np.ndarray, list[int]]:
         """Token ids of pieces of text: split by the pattern, then contract all distinct words."""
         texts = list(map(bytes.decode, runs))
         split = [(t,) if (t[1:] if t[0] == " " else t).isalpha() else self.pattern.findall(t) for t in texts]
@@ -180,7 +180,7 @@ def _is_text(token: bytes) -> bool:
 _codecs: dict[str, Codec] = {}
 
 
-def _codec(rank_file: bytes) -> Codec:
+def codec(rank_file: bytes) -> Codec:
     """The codec of this worker process, built once per rank file."""
     key = hashlib.sha256(rank_file).hexdigest()
     if key not in _codecs:
@@ -204,7 +204,7 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", key: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.record_batch([batch.column("key"), _lists(*_codec(ranks.value).encode(*text_bytes(batch.column("text"))))],
+            yield pa.record_batch([batch.column("key"), _lists(*codec(ranks.value).encode(*text_bytes(batch.column("text"))))],
                                   ["key", "ids"])
 
     narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -221,7 +221,7 @@ def decode(encoded: DataFrame, rank_file: bytes, ids: str = "ids", key: str = "d
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 lists = [np.array(x or (), np.int32) for x in batch.column("ids").to_pylist()]
-                data, offsets = _codec(ranks.value).decode(np.concatenate(lists), offsets_of([len(x) for x in lists]))
+                data, offsets = codec(ranks.value).decode(np.concatenate(lists), offsets_of([len(x) for x in lists]))
                 pieces = [data[a:b].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
                 yield pa.record_batch([batch.column("key"), pa.array(pieces, pa.binary())], ["key", "decoded"])
 
@@ -243,12 +243,12 @@ def round_trip(docs: DataFrame, rank_file: bytes, keep_ids: bool = False) -> Dat
         return hashlib.sha256(data).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
-        decimal = np.array([str(i) for i in range(len(codec.leading))], object)
+        coder = codec(ranks.value)
+        decimal = np.array([str(i) for i in range(len(coder.leading))], object)
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            ids, at = codec.encode(data, offsets)
-            decoded, ends = codec.decode(ids, at)
+            ids, at = coder.encode(data, offsets)
+            decoded, ends = coder.decode(ids, at)
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": np.diff(at),

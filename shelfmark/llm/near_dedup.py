@@ -7,8 +7,9 @@ thrown, so the work per text is its length plus the size of the signature.  Two
 coordinate with the probability of their weighted similarity.
 
 Signatures are cut into bands.  In every bucket of equal bands the texts are compared with one
-leader, not with each other: links to a leader keep a family of copies together, and texts that
-don't match it go on among themselves.  Each link is verified on the full texts.
+leader, not with each other, and those that don't match it with a second one.  That connects
+families of copies; only texts of one bucket that are still in different components are then
+compared directly, so that no link is lost.  Each link is verified on the full texts.
 
 Texts without words are near duplicates of nothing.  Only ``doc_id`` and ``text`` are read; rows
 with the same words always share a class, whatever their ids.
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 #: 32 bands of 5 coordinates miss a link of similarity 0.8 with a probability of 3 in a million.
 BANDS, ROWS = 32, 5
 COORDINATES = BANDS * ROWS
+#: Rounds in which every bucket's texts are compared with one of them.
+LEADERS = 2
 
 
 def layered_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,24 +133,26 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
     texts = materialize(keyed.join(wanted, keyed["id"].eqNullSafe(wanted["doc_id"]) & (keyed["hash"] == wanted["text_hash"]))
                         .groupBy("node").agg(F.first("text").alias("text")))
-    links = None
-    while not active.isEmpty():
-        led = active.join(active.groupBy("bucket").agg(F.min("node").alias("leader")), "bucket").filter("node <> leader")
+    links, rest = None, active
+    for _ in range(LEADERS):
+        led = rest.join(rest.groupBy("bucket").agg(F.min("node").alias("leader")), "bucket").filter("node <> leader")
         led = materialize(led)
-        tested = materialize(verified(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), texts))
-        found = tested.filter(F.col("similarity") >= similarity).select("a", "b")
+        tested = verified(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), texts)
+        found = materialize(tested.filter(F.col("similarity") >= similarity).select("a", "b"))
         links = found if links is None else links.unionByName(found)
-        # Who matched the leader is settled; who didn't goes on in its bucket, if not alone there.
+        # Who matched the leader is settled; who didn't goes on in its bucket.
         rest = led.join(found, (led["node"] == found["a"]) & (led["leader"] == found["b"]), "left_anti").select("bucket", "node")
-        several = rest.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-        active = materialize(rest.join(several, "bucket"))
-    if links is None:
-        grouped = nodes.select("node", F.col("node").alias("component"), F.lit(0).cast("long").alias("links"))
-    else:
-        links = materialize(links.distinct())
-        ends = links.select(F.col("a").alias("node")).unionAll(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
-        grouped = (nodes.select("node").join(components(links), "node", "left").join(ends, "node", "left")
-                   .select("node", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
+    # What the leaders have not connected is compared directly, but only across components.
+    known = active.join(components(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed_buckets = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    known = materialize(known.join(mixed_buckets.select("bucket"), "bucket"))
+    one, two = (known.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
+    across = one.join(two, "bucket").filter("a < b AND of_a <> of_b").select("a", "b").distinct()
+    links = links.unionByName(verified(across, texts).filter(F.col("similarity") >= similarity).select("a", "b"))
+    links = materialize(links.distinct())
+    ends = links.select(F.col("a").alias("node")).unionAll(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
+    grouped = (nodes.select("node").join(components(links), "node", "left").join(ends, "node", "left")
+               .select("node", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
     placed = materialize(rows.select("doc_id", "text_hash", "node").join(grouped, "node"))
     first = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     wordless = keyed.join(rows, keyed["id"].eqNullSafe(rows["doc_id"]) & (keyed["hash"] == rows["text_hash"]), "left_anti")

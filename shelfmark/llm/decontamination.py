@@ -1,7 +1,8 @@
 """Find benchmark items inside documents, so that they can be kept out of training data.
 
-Windows as long as a benchmark item slide over each text.  Every window that shares a shingle
-with the benchmark (no other can match) gets a SimHash fingerprint of its weighted word shingles.
+Windows as long as a benchmark item slide over each text.  Every window that shares enough
+shingles with the benchmark (no other can match) gets a SimHash fingerprint of its weighted word
+shingles.
 Cutting 64 bits into one block more than the radius guarantees that a fingerprint within the
 radius agrees with the item's in a block, so block tables give all of them.  Those candidates are
 decided by the exact weighted similarity of window and item.
@@ -71,10 +72,14 @@ class Items:
         """Per item in a text of the given shingles: its best ``similarity, start, end``."""
         best: dict[int, tuple[float, int, int]] = {}
         shared = np.concatenate([[0], np.cumsum(np.isin(text, self.all))])
-        sums = _sums(text)
+        sums = None
         for size in self.by_size:
             length = min(size, len(text))
-            starts = np.flatnonzero(shared[length:] > shared[:-length])
+            least = int(np.ceil(similarity * (length + size) / (1 + similarity) - 1e-9))
+            starts = np.flatnonzero(shared[length:] - shared[:-length] >= max(1, least))
+            if not len(starts):
+                continue
+            sums = _sums(text) if sums is None else sums
             for w, k in self.near(size, sums[starts + length] - sums[starts] > 0):
                 start = int(starts[w])
                 both = np.concatenate([text[start : start + length], self.shingles[k]])

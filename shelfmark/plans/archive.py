@@ -51,8 +51,8 @@ def snapshot(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
     """
     parsed = parse_snapshot(tables.promo_snapshot(spark, data_dir))
     if strict:
-        parsed = parsed.withColumn("_check", F.when(~F.col("valid"), F.raise_error(
-            F.concat(F.lit("undecodable snapshot entry for book "), F.col("book_id"))))).drop("_check")
+        message = F.concat(F.lit("undecodable snapshot entry for book "), F.coalesce("book_id", F.lit("null")))
+        return parsed.withColumn("promos", F.when(F.col("valid"), F.col("promos")).otherwise(F.raise_error(message)))
     return parsed.filter("valid")
 
 

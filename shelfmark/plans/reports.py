@@ -24,6 +24,10 @@ def book_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.col("_next.ts").alias("valid_to"))
 
 
+#: JSON text that keeps null fields and microseconds, for comparing payloads.
+EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _archive_rows(spark, data_dir):
     """Both archives, one row per position, with a 256-bit digest of the normalised payload
     (ids lower-cased) so that copies are compared without shuffling whole payloads."""
@@ -35,13 +39,13 @@ def _archive_rows(spark, data_dir):
     p = p.select(F.lit("promo_events").alias("source"), "eventId", "eventType",
                  digest(F.to_json(F.col("payload").withField("promoId", F.lower("payload.promoId"))
                                   .withField("bookId", F.lower("payload.bookId")),
-                                  {"ignoreNullFields": "false"})).alias("payload_norm"),
+                                  EXACT_JSON)).alias("payload_norm"),
                  "partition", "offset", "timestamp")
     b = tables.book_events(spark, data_dir).select(*cols)
     b = b.select(F.lit("book_events").alias("source"), "eventId", "eventType",
                  digest(F.to_json(F.col("payload").withField("bookId", F.lower("payload.bookId")).withField(
                      "activePromos", F.transform("payload.activePromos", lambda x: x.withField("id", F.lower(x["id"])))),
-                     {"ignoreNullFields": "false"})).alias("payload_norm"),
+                     EXACT_JSON)).alias("payload_norm"),
                  "partition", "offset", "timestamp")
     return tables.once_per_position(p).unionByName(tables.once_per_position(b))
 

@@ -69,7 +69,8 @@ def enrich_step(key, batches, state):
     promos, last = None, None
     if state.exists:
         stored = state.get
-        promos = [tuple(e) for e in json.loads(stored[0])]
+        entries = json.loads(stored[0])
+        promos = None if entries is None else [tuple(e) for e in entries]
         last = tuple(stored[1:])
     rows = pd.concat(list(batches), ignore_index=True)
     rows = rows.sort_values(_ORDER, kind="stable").drop_duplicates(["kind", "partition", "offset", "stage"])
@@ -86,13 +87,10 @@ def enrich_step(key, batches, state):
                 promos = [e for e in promos if e[0] != pid]
             if r.action == "upsert":
                 promos.append((pid, None if pd.isna(r.value) else int(r.value)))
-            last = pos
         else:
             current = promos or []
             out.append((int(r.partition), int(r.offset), r.event_id, r.key, book_id,
                         [{"id": i, "value": v} for i, v in current], _discount(current)))
-            if promos is not None:
-                last = pos
-    if promos is not None:
-        state.update((json.dumps(promos),) + last)
+        last = pos
+    state.update((json.dumps(promos),) + last)
     yield pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])

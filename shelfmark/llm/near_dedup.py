@@ -7,9 +7,12 @@ thrown, so the work per text is its length plus the size of the signature.  Two
 coordinate with the probability of their weighted similarity.
 
 Signatures are cut into bands.  In every bucket of equal bands the texts are compared with one
-leader, not with each other, and those that don't match it with a second one.  That connects
-families of copies; only texts of one bucket that are still in different components are then
-compared directly, so that no link is lost.  Each link is verified on the full texts.
+leader, not with each other.  The leader is the text with the most neighbours over all its
+buckets, usually the original of a family of copies, so that this connects nearly all of them.
+Strays, which are not connected with their bucket's leader, are then held against the whole
+bucket: bitmaps of their shingles are compared in blocks, which rules out nearly all pairs that
+are not similar and none that are.
+Each link is verified on the full texts.
 
 Texts without words are near duplicates of nothing.  Only ``doc_id`` and ``text`` are read; rows
 with the same words always share a class, whatever their ids.
@@ -34,8 +37,10 @@ SIMILARITY = 0.8
 #: 32 bands of 5 coordinates miss a link of similarity 0.8 with a probability of 3 in a million.
 BANDS, ROWS = 32, 5
 COORDINATES = BANDS * ROWS
-#: Rounds in which every bucket's texts are compared with one of them.
-LEADERS = 2
+#: 64-bit words in the bitmap of a text.
+BITMAP = 64
+#: Texts of either side in a block of comparisons.
+BLOCK = 256
 
 
 def layered_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +123,68 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, similarity double")
 
 
+def bitmaps(texts: DataFrame) -> DataFrame:
+    """``node, size, bits``: the number of shingles and a bitmap in which each of them flips a bit.
+
+    Two bitmaps differ in no more bits than there are shingles in only one of the texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            elements, offsets = layered_shingles(batch.column("text"))
+            sizes, bits = np.diff(offsets), np.zeros(batch.num_rows * BITMAP, np.uint64)
+            word = np.repeat(np.arange(batch.num_rows) * BITMAP, sizes) + (elements >> np.uint64(6)).astype(np.int64) % BITMAP
+            np.bitwise_xor.at(bits, word, np.uint64(1) << (elements & np.uint64(63)))
+            at = pa.py_buffer(np.arange(0, 8 * len(bits) + 1, 8 * BITMAP, dtype=np.int32))
+            bits = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, at, pa.py_buffer(bits)])
+            yield pa.record_batch([batch.column("node"), pa.array(sizes, pa.int64()), bits], ["node", "size", "bits"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, size long, bits binary")
+
+
+def stray_pairs(known: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different components in one bucket whose bitmaps allow the ``similarity``.
+
+    ``known`` has ``bucket, node, n, component, main``: the bucket's size and its leader's component.
+    Only strays, whose component is not ``main``, are held against their bucket.  Both sides are
+    dealt over blocks of bounded size, so a large bucket is shared by many tasks.
+    """
+
+    most_apart = (1 - similarity) / (1 + similarity) + 1e-9
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, offsets = batch.column("rows").flatten(), batch.column("rows").offsets.to_numpy()
+            stray, node, component, size = (rows.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+            bits = text_bytes(rows.field(4))[0].view(np.uint64).reshape(-1, BITMAP)
+            found = [np.empty((2, 0), np.int64)]
+            for start, end in zip(offsets - offsets[0], offsets[1:] - offsets[0], strict=False):
+                one, two = start + np.flatnonzero(stray[start:end]), start + np.flatnonzero(~stray[start:end])
+                for a in one:
+                    others = two[component[two] != component[a]]
+                    apart = np.bitwise_count(bits[others] ^ bits[a]).sum(axis=1, dtype=np.int64)
+                    b = node[others[apart <= (size[others] + size[a]) * most_apart]]
+                    found.append(np.stack([np.minimum(b, node[a]), np.maximum(b, node[a])]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    strays = known.filter("component <> main").groupBy("bucket").agg(F.count("*").alias("strays"))
+    rows = materialize(known.join(strays, "bucket"))
+    bits = materialize(bitmaps(texts.join(rows.select("node").distinct(), "node", "left_semi")))
+    rows = rows.join(bits, "node")
+
+    def side(stray: bool) -> DataFrame:
+        own, other = ("strays", "n") if stray else ("n", "strays")
+        blocks = {c: F.ceil(F.col(c) / BLOCK).cast("int") for c in (own, other)}
+        return (rows.filter("component <> main" if stray else "true")
+                .select("bucket", F.pmod(F.xxhash64("node"), blocks[own]).cast("int").alias(own),
+                        F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(other),
+                        F.struct(F.lit(stray).alias("stray"), "node", "component", "size", "bits").alias("row")))
+
+    blocks = side(True).unionByName(side(False)).groupBy("bucket", "strays", "n").agg(F.collect_list("row").alias("rows"))
+    return blocks.select("rows").mapInArrow(run, "a long, b long").distinct()
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, text_hash, class_id, links``: documents connected by links of at least ``similarity``.
 
@@ -127,27 +194,22 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     rows = materialize(sketch(docs))
     nodes = rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("bands").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     active = materialize(buckets.join(shared, "bucket"))
-    wanted = nodes.join(active.select("node").distinct(), "node", "left_semi").select("node", "row.*")
+    central = active.groupBy("node").agg(F.sum("n").alias("neighbours"))
+    wanted = nodes.join(central, "node").select("node", "row.*")
     keyed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
     texts = materialize(keyed.join(wanted, keyed["id"].eqNullSafe(wanted["doc_id"]) & (keyed["hash"] == wanted["text_hash"]))
                         .groupBy("node").agg(F.first("text").alias("text")))
-    links, rest = None, active
-    for _ in range(LEADERS):
-        led = rest.join(rest.groupBy("bucket").agg(F.min("node").alias("leader")), "bucket").filter("node <> leader")
-        led = materialize(led)
-        tested = verified(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), texts)
-        found = materialize(tested.filter(F.col("similarity") >= similarity).select("a", "b"))
-        links = found if links is None else links.unionByName(found)
-        # Who matched the leader is settled; who didn't goes on in its bucket.
-        rest = led.join(found, (led["node"] == found["a"]) & (led["leader"] == found["b"]), "left_anti").select("bucket", "node")
-    # What the leaders have not connected is compared directly, but only across components.
-    known = active.join(components(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    mixed_buckets = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    known = materialize(known.join(mixed_buckets.select("bucket"), "bucket"))
-    one, two = (known.select("bucket", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in "ab")
-    across = one.join(two, "bucket").filter("a < b AND of_a <> of_b").select("a", "b").distinct()
+    leaders = active.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("neighbours", "node")).alias("leader"))
+    led = materialize(active.join(leaders, "bucket"))
+    pairs = led.filter("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = materialize(verified(pairs, texts).filter(F.col("similarity") >= similarity).select("a", "b"))
+    connected = materialize(components(links))
+    known = (led.join(connected, "node", "left")
+             .join(connected.select(F.col("node").alias("leader"), F.col("component").alias("main")), "leader", "left")
+             .select("bucket", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("main", "leader").alias("main")))
+    across = stray_pairs(known, texts, similarity)
     links = links.unionByName(verified(across, texts).filter(F.col("similarity") >= similarity).select("a", "b"))
     links = materialize(links.distinct())
     ends = links.select(F.col("a").alias("node")).unionAll(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))

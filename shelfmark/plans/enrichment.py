@@ -10,7 +10,9 @@ from shelfmark.functions.promo_lists import best_discount, best_discount_or_null
 from shelfmark.operators.asof import stamp_books
 from shelfmark.operators.changelog import UPSERT, list_changes, touching
 from shelfmark.operators.fold import last_changes
+from shelfmark.operators.snapshot import seed_changes
 from shelfmark.plans.archive import book_log, enriched_archive, promo_log, seeded_changes, snapshot
+from shelfmark.session import materialize
 from shelfmark.sources import tables
 
 UTC = dt.timezone.utc
@@ -84,29 +86,38 @@ def backfill_enrichment_window(spark: SparkSession, data_dir: str,
                                end: dt.datetime = dt.datetime(2025, 11, 8, tzinfo=UTC),
                                with_day: bool = False) -> DataFrame:
     """Enriched rows for book rows with start <= record timestamp < end only (``with_day`` adds
-    the UTC day of the book row, for :func:`overwrite_days`).
+    the book row's record timestamp ``ts`` and its UTC ``day``, for :func:`overwrite_window`).
 
     History before the window is compacted to the promotions live at its start (their
     upserts keep their log position, so list order is kept); only changes inside the
-    window are replayed against the window's book rows.
+    window are replayed against the window's book rows.  Snapshot entries precede every row of
+    the log, whatever the window.
     """
-    changes = seeded_changes(spark, data_dir)
-    before = last_changes(changes.filter(F.col("ts") < F.lit(start)).select(
-        "book_id", "promo_id", "action", "value", "ord")).filter(F.col("action") == UPSERT)
-    inside = changes.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    window_changes = before.select("book_id", "promo_id", "action", "value", "ord").unionByName(
-        inside.select("book_id", "promo_id", "action", "value", "ord"))
+    columns = ["book_id", "promo_id", "action", "value", "ord"]
+    changes = list_changes(promo_log(spark, data_dir))
+    earlier = changes.filter(F.col("ts") < F.lit(start)).select(columns)
+    before = last_changes(seed_changes(snapshot(spark, data_dir)).select(columns).unionByName(earlier))
+    inside = changes.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))).select(columns)
+    window_changes = before.filter(F.col("action") == UPSERT).select(columns).unionByName(inside)
     books = book_log(spark, data_dir).filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     out = _from_snapshot(spark, data_dir, books=books, changes=window_changes)
-    return out.select(*ENRICHED_COLUMNS, utc_day(F.col("ts")).alias("day")) if with_day else \
+    return out.select(*ENRICHED_COLUMNS, "ts", utc_day(F.col("ts")).alias("day")) if with_day else \
         out.select(*ENRICHED_COLUMNS)
 
 
-def overwrite_days(df: DataFrame, table_path: str) -> None:
-    """Write enriched rows into a table partitioned by ``day``, replacing only the days present
-    in ``df`` (dynamic partition overwrite): a backfill leaves every other day untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("day").parquet(table_path))
+def overwrite_window(df: DataFrame, table_path: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Replace the rows with start <= ``ts`` < end of a table partitioned by ``day``.
+
+    Only the days of the window are rewritten, with their rows outside the window; all other days
+    stay untouched.  The table must exist.  A day left without any row keeps its old rows, as
+    there is nothing to write in their place; that needs book rows to vanish from the archive.
+    """
+    ts, day = F.col("ts"), F.col("day")
+    kept = (df.sparkSession.read.schema(df.schema).parquet(table_path)
+            .filter((day >= utc_day(F.lit(start))) & (day <= utc_day(F.lit(end))))
+            .filter((ts < F.lit(start)) | (ts >= F.lit(end))))
+    (materialize(kept.unionByName(df)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table_path))
 
 
 def lookup_active_promos(spark: SparkSession, data_dir: str) -> DataFrame:

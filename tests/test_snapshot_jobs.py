@@ -4,6 +4,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfmark.plans import enrichment, history, store
 from tests.model import read_rows, replay
@@ -38,10 +39,10 @@ def test_archive_from_snapshot_matches_model(spark, small_dir):
         assert [(e["id"], e["value"]) for e in refreshed[b]] == lst
 
 
-def test_backfill_window_equals_full_rows(spark, small_dir):
+@pytest.mark.parametrize("start, end", [("2025-11-01", "2025-11-08"), ("2025-09-25", "2025-10-03")])
+def test_backfill_window_equals_full_rows(spark, small_dir, start, end):
     import datetime as dt
-    utc = dt.timezone.utc
-    start, end = dt.datetime(2025, 11, 1, tzinfo=utc), dt.datetime(2025, 11, 8, tzinfo=utc)
+    start, end = (dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) for day in (start, end))
     full = {(r["partition"], r["offset"]): (r["book_id"], _lst(r["active_promos"]), r["discount"])
             for r in enrichment.enrich_archive_from_snapshot(spark, small_dir).collect()}
     books = {(r["partition"], r["offset"]): r["timestamp"]
@@ -49,7 +50,7 @@ def test_backfill_window_equals_full_rows(spark, small_dir):
     inside = {k: v for k, v in full.items() if start <= books[k] < end}
     got = {(r["partition"], r["offset"]): (r["book_id"], _lst(r["active_promos"]), r["discount"])
            for r in enrichment.backfill_enrichment_window(spark, small_dir, start, end).collect()}
-    assert got == inside
+    assert inside and got == inside
 
 
 def test_daily_snapshots_end_at_refreshed_store(spark, small_dir):
@@ -77,19 +78,19 @@ def test_roll_forward_day_by_day_matches_one_pass(spark, small_dir, tmp_path):
     assert got == expected
 
 
-def test_backfill_overwrites_only_its_days(spark, small_dir, tmp_path):
+def test_backfill_overwrites_only_its_window(spark, small_dir, tmp_path):
     import datetime as dt
     from pyspark.sql import functions as F
-    utc = dt.timezone.utc
     table = str(tmp_path / "enriched")
-    full = enrichment.backfill_enrichment_window(spark, small_dir, dt.datetime(2025, 10, 1, tzinfo=utc),
-                                                 dt.datetime(2026, 1, 1, tzinfo=utc), with_day=True)
-    enrichment.overwrite_days(full.withColumn("discount", F.lit(-999)), table)
-    window = enrichment.backfill_enrichment_window(spark, small_dir, with_day=True)
-    enrichment.overwrite_days(window, table)
+    day = dt.datetime(2025, 10, 20, tzinfo=dt.timezone.utc)
+    full = enrichment.backfill_enrichment_window(spark, small_dir, day, day + dt.timedelta(days=30), with_day=True)
+    full.withColumn("discount", F.lit(-999)).write.partitionBy("day").parquet(table)
+    start, end = day + dt.timedelta(hours=126), day + dt.timedelta(hours=450)
+    window = enrichment.backfill_enrichment_window(spark, small_dir, start, end, with_day=True)
+    enrichment.overwrite_window(window, table, start, end)
     rows = spark.read.parquet(table).collect()
     inside = {(r["partition"], r["offset"]) for r in window.collect()}
-    assert len(rows) == full.count()
+    assert 0 < len(inside) < len(rows) == full.count()
     assert all((r["discount"] != -999) == ((r["partition"], r["offset"]) in inside) for r in rows)
 
 

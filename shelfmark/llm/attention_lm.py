@@ -5,6 +5,10 @@ them as subword ids.  One layer of masked self-attention over the ids before a p
 class of the next id; its share within the class is known from counts.  Windows overlap, so that
 each id is scored once and always sees at least ``STRIDE`` ids before it, if there are so many.
 
+All texts train the model.  Counts of ids and of their pairs are summed over the corpus.  The
+weights start from a small sample; every partition then improves them on all its texts, and the
+changes are averaged.
+
 A word's probability is a mixture of the attention model's and of its frequency in the whole
 corpus.  Counts of all words of the corpus also give each text's unigram score for comparison.
 A null or empty text is an end alone.  Rows repeated count and are scored each for itself.
@@ -12,6 +16,7 @@ A null or empty text is an end alone.  Rows repeated count and are scored each f
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,10 +30,12 @@ from shelfmark.llm.runs import Memory, offsets_of, run_hashes, slices, spans, te
 from shelfmark.session import materialize
 from shelfmark.sources.tables import read_table
 
-#: Texts, about, from which the attention model learns.  Word counts come from all texts.
+#: Texts, about, that give the weights from which all partitions start.
 SAMPLE = 1000
 STEPS, BATCH = 500, 64
 STRIDE = 16
+#: Step size while the weights are improved on all texts.
+RATE = 0.002
 CLASSES = 64
 WIDTH, KEYS = 16, 8
 #: Share of the attention model in a word's probability.
@@ -93,100 +100,99 @@ class Model:
         return out + self.share[ids]
 
 
-def _classes(rows: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
+def _classes(beside: np.ndarray, common: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Group token rows by the rows beside them: k-means on their leading directions."""
-    common = np.argsort(-np.bincount(rows, minlength=n), kind="stable")[:256]
-    column = np.full(n, 256)
-    column[common] = np.arange(len(common))
-    beside = np.zeros((n, 2, 257))
-    np.add.at(beside, (rows[1:], 0, column[rows[:-1]]), 1)
-    np.add.at(beside, (rows[:-1], 1, column[rows[1:]]), 1)
-    beside = np.sqrt(beside.reshape(n, -1) / np.maximum(beside.sum(axis=(1, 2))[:, None], 1))
+    random = np.random.default_rng(7)
+    beside /= np.maximum(beside.sum(axis=1, keepdims=True), 1)
+    np.sqrt(beside, out=beside)
     _, _, directions = np.linalg.svd(beside[common], full_matrices=False)
     points = beside @ directions[:24].T
     centres = points[common[: CLASSES]].copy()
-    weight = np.bincount(rows, minlength=n) ** 0.5 + 1e-3
+    weight = size**0.5 + 1e-3
     for _ in range(12):
         label = (((centres**2).sum(axis=1) - 2 * points @ centres.T)).argmin(axis=1)
         for k in range(len(centres)):
             own = label == k
-            centres[k] = np.average(points[own], axis=0, weights=weight[own]) if own.any() else points[random.integers(n)]
+            centres[k] = np.average(points[own], axis=0, weights=weight[own]) if own.any() else points[random.integers(len(points))]
     return (((centres**2).sum(axis=1) - 2 * points @ centres.T)).argmin(axis=1)
 
 
-def train(texts: list[np.ndarray], ids: int, steps: int = STEPS) -> Model:
-    """Fit the model to lists of ids below ``ids``, each closed by the end id ``ids - 1``."""
+def first_weights(n: int) -> dict[str, np.ndarray]:
+    """Random weights for ``n`` token rows."""
     random = np.random.default_rng(7)
-    flat = np.concatenate([[ids - 1], *texts])
-    seen = np.bincount(flat, minlength=ids)
-    own = np.flatnonzero(seen >= 4)
-    row = np.full(ids, len(own))
-    row[own] = np.arange(len(own))
-    n, rows = len(own) + 1, row[flat]
-    klass = _classes(rows, n, random)[row]
-    inside = np.bincount(klass, weights=seen + 0.05, minlength=CLASSES)
-    share = np.log10((seen + 0.05) / inside[klass])
-
-    target = klass[flat[1:]]
-    pairs = np.zeros((n, CLASSES))
-    np.add.at(pairs, (rows[:-1], target), 1)
-    overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    pair = np.log((pairs + 8 * overall) / (pairs.sum(axis=1, keepdims=True) + 8))
 
     def normal(*shape, scale):
         return (random.standard_normal(shape) * scale).astype(np.float32)
 
-    p = {"embed": normal(n, WIDTH, scale=0.3), "query": normal(WIDTH, KEYS, scale=0.2), "key": normal(WIDTH, KEYS, scale=0.2),
-         "value": normal(WIDTH, WIDTH, scale=0.2), "direct": normal(WIDTH, WIDTH, scale=0.2), "base": np.zeros(WIDTH, np.float32),
-         "lag": np.zeros(2 * STRIDE, np.float32), "out": normal(WIDTH, CLASSES, scale=0.02)}
-    mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    length = 2 * STRIDE
-    lag = np.subtract.outer(np.arange(length), np.arange(length))
-    future = lag < 0
-    lag = np.maximum(lag, 0)
-    pair = pair.astype(np.float32)
-    for step in range(1, steps + 1 if len(target) > length else 1):
-        at = random.integers(0, len(target) - length, BATCH)[:, None] + np.arange(length)
-        tokens, wanted = rows[at], target[at].reshape(-1)
-        x = p["embed"][tokens]
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        weight = q @ k.transpose(0, 2, 1) + p["lag"][lag]
-        weight[:, future] = -1e9
-        weight = np.exp(weight - weight.max(axis=2, keepdims=True))
-        weight /= weight.sum(axis=2, keepdims=True)
-        z = x @ p["direct"] + weight @ v + p["base"]
-        hidden = np.maximum(z, 0).reshape(-1, WIDTH)
-        logits = hidden @ p["out"] + pair[tokens.reshape(-1)]
-        logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-        logits /= logits.sum(axis=1, keepdims=True)
-        logits[np.arange(len(wanted)), wanted] -= 1
-        logits /= len(wanted)
+    return {"embed": normal(n, WIDTH, scale=0.3), "query": normal(WIDTH, KEYS, scale=0.2), "key": normal(WIDTH, KEYS, scale=0.2),
+            "value": normal(WIDTH, WIDTH, scale=0.2), "direct": normal(WIDTH, WIDTH, scale=0.2), "base": np.zeros(WIDTH, np.float32),
+            "lag": np.zeros(2 * STRIDE, np.float32), "out": normal(WIDTH, CLASSES, scale=0.02)}
+
+
+class Trainer:
+    """Improves weights in place, by Adam; of the token rows' vectors only those in a batch."""
+
+    def __init__(self, weights: dict[str, np.ndarray], pair: np.ndarray):
+        self.weights, self.pair, self.steps = weights, pair, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+        length = 2 * STRIDE
+        lag = np.subtract.outer(np.arange(length), np.arange(length))
+        self.future, self.lag = lag < 0, np.maximum(lag, 0)
+
+    def step(self, tokens: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+        """Learn the classes ``wanted`` after each place of windows of token rows."""
+        p, flat, wanted = self.weights, tokens.reshape(-1), wanted.reshape(-1)
+        x = p["embed"][flat]
+        q, k, v = ((x @ p[name]).reshape(*tokens.shape, -1) for name in ("query", "key", "value"))
+        weight = q @ k.transpose(0, 2, 1)
+        weight += np.where(self.future, np.float32(-1e9), p["lag"][self.lag])
+        np.exp(np.minimum(weight, 60, out=weight), out=weight)
+        ones = np.ones((2 * STRIDE, 1), np.float32)
+        weight /= weight @ ones
+        hidden = x @ p["direct"]
+        hidden += (weight @ v).reshape(hidden.shape)
+        hidden += p["base"]
+        np.maximum(hidden, 0, out=hidden)
+        logits = hidden @ p["out"]
+        logits += self.pair[flat]
+        np.exp(np.minimum(logits, 60, out=logits), out=logits)
+        logits *= 1 / (len(wanted) * (logits @ np.ones((CLASSES, 1), np.float32)))
+        logits[np.arange(len(wanted)), wanted] -= np.float32(1 / len(wanted))
         # Backwards through the same steps.
         g = {"out": hidden.T @ logits}
-        dz = ((logits @ p["out"].T) * (hidden > 0)).reshape(z.shape)
-        dweight = dz @ v.transpose(0, 2, 1)
-        dscore = weight * (dweight - (weight * dweight).sum(axis=2, keepdims=True))
+        dflat = (logits @ p["out"].T) * (hidden > 0)
+        dz = dflat.reshape(v.shape)
+        dscore = dz @ v.transpose(0, 2, 1)
+        dscore -= (weight * dscore) @ ones
+        dscore *= weight
         dv, dq, dk = weight.transpose(0, 2, 1) @ dz, dscore @ k, dscore.transpose(0, 2, 1) @ q
-        g["base"] = dz.sum(axis=(0, 1))
-        g["lag"] = np.bincount(lag.reshape(-1), weights=(dscore.sum(axis=0) * ~future).reshape(-1), minlength=length).astype(np.float32)
+        g["base"] = dflat.sum(axis=0)
+        g["lag"] = np.bincount(self.lag.reshape(-1), weights=(dscore.sum(axis=0) * ~self.future).reshape(-1),
+                               minlength=2 * STRIDE).astype(np.float32)
         dx = np.zeros_like(x)
         for name, d in (("direct", dz), ("value", dv), ("query", dq), ("key", dk)):
-            g[name] = x.reshape(-1, WIDTH).T @ d.reshape(-1, d.shape[-1])
+            d = d.reshape(len(flat), -1)
+            g[name] = x.T @ d
             dx += d @ p[name].T
-        g["embed"] = np.zeros_like(p["embed"])
-        np.add.at(g["embed"], tokens.reshape(-1), dx.reshape(-1, WIDTH))
-        rate = 0.01 * min(1, step / 20) * (1 - step / (steps + 1))
+        order = np.argsort(flat.astype(np.min_scalar_type(len(p["embed"]))), kind="stable")
+        first = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        g["embed"] = np.add.reduceat(dx[order], first)
+        self.steps += 1
         for name, d in g.items():
-            mean[name] += 0.1 * (d - mean[name])
-            square[name] += 0.01 * (d * d - square[name])
-            p[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    # What depends on a single token is computed once per token.
+            at = flat[order[first]] if name == "embed" else slice(None)
+            mean, square = self.mean[name][at], self.square[name][at]
+            self.mean[name][at] = mean = mean + 0.1 * (d - mean)
+            self.square[name][at] = square = square + 0.01 * (d * d - square)
+            p[name][at] -= rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+
+
+def _tables(p: dict[str, np.ndarray], pair: np.ndarray) -> dict[str, np.ndarray]:
+    """What depends on a single token, computed once per token."""
     lags = STRIDE + np.subtract.outer(np.arange(STRIDE), np.arange(2 * STRIDE))
     tables = {name: p["embed"] @ p[name] for name in ("query", "key", "value", "direct")}
     tables["direct"] += p["base"]
-    tables |= {"out": p["out"], "pair": pair,
-               "lag": np.where(lags >= 0, p["lag"][np.clip(lags, 0, length - 1)], -1e9).astype(np.float32)}
-    return Model(row, klass, share, tables)
+    return tables | {"out": p["out"], "pair": pair,
+                     "lag": np.where(lags >= 0, p["lag"][np.clip(lags, 0, 2 * STRIDE - 1)], -1e9).astype(np.float32)}
 
 
 _subwords: dict[int, Memory] = {}
@@ -200,42 +206,139 @@ def subwords(rank_file: bytes) -> Memory:
     return _subwords[id(coder)]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n``: how often each word, by its hash, and the end occur in the texts."""
+def _summed(counts: Iterator[tuple[np.ndarray, np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal keys, as many as fit in memory at a time."""
+    held, rows = [], 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+    def total() -> pa.RecordBatch:
+        keys, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return pa.record_batch([pa.array(keys[starts].view(np.int64)), pa.array(np.add.reduceat(n[order], starts))], names)
 
-        def summed() -> pa.RecordBatch:
-            hashes, n = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.argsort(hashes)
-            hashes = hashes[order]
-            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-            return pa.record_batch([pa.array(hashes[starts].view(np.int64)), pa.array(np.add.reduceat(n[order], starts))], ["word", "n"])
+    for keys, n in counts:
+        held.append((keys, n))
+        rows += len(keys)
+        if rows > 4_000_000:
+            yield total()
+            held, rows = [], 0
+    if held:
+        yield total()
 
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often each word, by its hash, and the end occur in the texts."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in slices(batches, "text"):
             data, starts, ends, _ = words(*text_bytes(batch.column("text")))
             hashes, n = np.unique(run_hashes(data, starts, ends), return_counts=True)
-            held.append((np.append(hashes, _END_WORD), np.append(n, batch.num_rows)))
-            rows += len(hashes)
-            if rows > 4_000_000:
-                yield summed()
-                held, rows = [], 0
-        if held:
-            yield summed()
+            yield np.append(hashes, _END_WORD), np.append(n, batch.num_rows)
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (docs.select("text").mapInArrow(lambda batches: _summed(counts(batches), ["word", "n"]), "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def learn(docs: DataFrame, rank_file: bytes, sample: int = SAMPLE) -> Model:
-    """Train the attention model on about ``sample`` texts, chosen by a hash of the text."""
-    share = int(1_000_000 * min(1.0, sample / max(1, docs.count())))
-    texts = [r.text for r in docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).select("text").toLocalIterator()]
+def closed_ids(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[np.ndarray]:
+    """The ids of all texts, slice by slice, with the end id after every text."""
     encode, end = subwords(rank_file), len(codec(rank_file).leading)
-    data, starts, ends, at = words(*text_bytes(pa.array(texts, pa.string())))
-    ids, lengths = encode(data, starts, ends)
-    bounds = offsets_of(lengths)[at]
-    return train([np.append(ids[a:b], end) for a, b in zip(bounds, bounds[1:], strict=False)], end + 1)
+    for batch in slices(batches, "text"):
+        data, starts, ends, at = words(*text_bytes(batch.column("text")))
+        ids, lengths = encode(data, starts, ends)
+        yield np.insert(ids, offsets_of(lengths)[at[1:]], end)
+
+
+def id_pairs(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``before, id, n``: how often each id follows another one; the end stands before a text."""
+    end = len(codec(rank_file).leading)
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for ids in closed_ids(batches, rank_file):
+            yield np.unique(np.append(end, ids[:-1]).astype(np.int64) * (end + 1) + ids, return_counts=True)
+
+    found = docs.select("text").mapInArrow(lambda batches: _summed(counts(batches), ["pair", "n"]), "pair long, n long")
+    return found.groupBy("pair").agg(F.sum("n").alias("n")).select(
+        F.expr(f"int(pair div {end + 1})").alias("before"), (F.col("pair") % (end + 1)).cast("int").alias("id"), "n")
+
+
+def _beside(pairs: DataFrame, of: str, other: str, row: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """How often the token rows of the ids in ``of`` meet each group of the ids in ``other``."""
+    names = pairs.sparkSession.createDataFrame(pa.table({other: np.arange(len(group), dtype=np.int32), "group": group.astype(np.int32)}))
+    found = pairs.join(F.broadcast(names), other).groupBy(of, "group").agg(F.sum("n").cast("double").alias("n")).toArrow()
+    out = np.zeros((row.max() + 1, groups), np.float32)
+    np.add.at(out, (row[found[of].to_numpy()], found["group"].to_numpy()), found["n"].to_numpy())
+    return out
+
+
+def _on_all_texts(docs: DataFrame, weights: dict[str, np.ndarray], pair: np.ndarray, row: np.ndarray, klass: np.ndarray,
+                  rank_file: bytes) -> dict[str, np.ndarray]:
+    """Improve the weights on every window of every text: each partition for itself, then averaged
+    by the number of places, or of a token's occurrences, that each has seen."""
+    shared = docs.sparkSession.sparkContext.broadcast((weights, pair, row, klass, rank_file))
+    length, n = 2 * STRIDE, len(pair)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, pair, row, klass, ranks = shared.value
+        trainer, seen = Trainer({k: v.copy() for k, v in start.items()}, pair), np.zeros(n)
+        random = np.random.default_rng(7)
+        for ids in closed_ids(batches, ranks):
+            windows = -(-len(ids) // length)
+            ids = np.resize(ids, windows * length)  # the last window is filled up from the first text
+            tokens = row[np.append(len(row) - 1, ids[:-1])].reshape(windows, length)
+            wanted = klass[ids].reshape(windows, length)
+            seen += np.bincount(tokens.reshape(-1), minlength=n)
+            order = random.permutation(windows)
+            for part in np.array_split(order, -(-windows // (4 * BATCH))):
+                trainer.step(tokens[part], wanted[part], RATE * min(1, (trainer.steps + 1) / 20))
+        if trainer.steps:
+            change = {k: (v - start[k]) * (seen[:, None] if k == "embed" else seen.sum()) for k, v in trainer.weights.items()}
+            yield pa.record_batch([pa.array([pickle.dumps((seen, change))])], ["found"])
+
+    def add(a: tuple | None, b: tuple | None) -> tuple | None:
+        return a and b and (a[0] + b[0], {k: v + b[1][k] for k, v in a[1].items()}) or a or b
+
+    found = docs.select("text").mapInArrow(run, "found binary").rdd.map(lambda r: pickle.loads(r.found)).treeAggregate(None, add, add, 3)
+    if not found:
+        return weights
+    seen, change = found
+    return {k: (v + change[k] / (np.maximum(seen, 1)[:, None] if k == "embed" else seen.sum())).astype(np.float32)
+            for k, v in weights.items()}
+
+
+def learn(docs: DataFrame, rank_file: bytes, sample: int = SAMPLE) -> Model:
+    """Train the attention model on all texts.  About ``sample`` of them, chosen by a hash of the
+    text, give the weights to start from."""
+    end = len(codec(rank_file).leading)
+    pairs = materialize(id_pairs(docs, rank_file))
+    found = pairs.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(end + 1)
+    seen[found["id"].to_numpy()] = found["n"].to_numpy()
+    own = np.flatnonzero(seen >= 4)
+    row = np.full(end + 1, len(own))
+    row[own] = np.arange(len(own))
+    size = np.bincount(row, weights=seen, minlength=len(own) + 1)
+
+    common = np.argsort(-size, kind="stable")[:256]
+    column = np.full(len(size), 256)
+    column[common] = np.arange(len(common))
+    sides = [_beside(pairs, a, b, row, column[row], 257) for a, b in (("id", "before"), ("before", "id"))]
+    klass = _classes(np.concatenate(sides, axis=1), common, size)[row]
+    inside = np.bincount(klass, weights=seen + 0.05, minlength=CLASSES)
+    share = np.log10((seen + 0.05) / inside[klass])
+    after = _beside(pairs, "before", "id", row, klass, CLASSES).astype(float)
+    overall = (after.sum(axis=0) + 0.5) / (after.sum() + 0.5 * CLASSES)
+    pair = np.log((after + 8 * overall) / (after.sum(axis=1, keepdims=True) + 8)).astype(np.float32)
+
+    part = min(1.0, sample / max(1.0, seen[end]))
+    texts = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 62)) < int(part * (1 << 62))).select("text").distinct().toArrow()
+    ids = np.concatenate([[end], *closed_ids(iter(texts.to_batches()), rank_file)])
+    trainer, random, length = Trainer(first_weights(len(size)), pair), np.random.default_rng(7), 2 * STRIDE
+    for step in range(1, STEPS + 1 if len(ids) > length + 1 else 1):
+        at = random.integers(0, len(ids) - 1 - length, BATCH)[:, None] + np.arange(length)
+        trainer.step(row[ids[at]], klass[ids[at + 1]], 0.01 * min(1, step / 20) * (1 - step / (STEPS + 1)))
+    weights = _on_all_texts(docs, trainer.weights, pair, row, klass, rank_file)
+    return Model(row, klass, share, _tables(weights, pair))
 
 
 def score(docs: DataFrame, counts: DataFrame, model: Model, rank_file: bytes) -> DataFrame:

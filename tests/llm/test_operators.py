@@ -113,6 +113,17 @@ def test_model_beats_word_counts_on_held_out_documents(spark, odd_dir):
     assert sum(r.score for r in tested) > sum(r.base_score for r in tested)
 
 
+def test_model_learns_from_texts_outside_the_first_sample(spark):
+    rows = [(k, "one small bird sings while two old cats sleep " * 5) for k in range(300)]
+    docs, ranks = spark.createDataFrame(rows, "doc_id long, text string"), byte_bpe.read_ranks()
+    model = attention_lm.learn(docs, ranks, sample=0)
+    (ids,) = attention_lm.closed_ids(iter([pa.record_batch([pa.array([rows[0][1]])], ["text"])]), ranks)
+    mixed = np.append(np.random.default_rng(1).permutation(ids[:-1]), ids[-1])
+    known, unknown = (model.score(x, np.array([0, len(x)])).mean() for x in (ids, mixed))
+    assert known > -0.1 and unknown < known - 1
+    assert not np.allclose(model.tables["out"], attention_lm.first_weights(len(model.tables["pair"]))["out"])
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, tmp_path):
     ranks, items = byte_bpe.read_ranks(), spark.createDataFrame([(1, "word " * 20), (2, None)], "item_id int, text string")
     for docs in (odd_docs, no_docs):

@@ -4,8 +4,8 @@ Every piece of text hangs on a path of tags from the root.  Long running text wi
 comes in few, full nodes; menus and teasers come in many short ones.  For each path the text
 length and the punctuation per node are summed, smoothed over neighbouring nodes of the page and
 fused; paths over a threshold are content.  The smallest element around the content is the
-article.  What its tags or names declare as navigation, notices, adverts, forms or reader
-comments never counts.
+article.  What its tags declare as navigation, notices, adverts, forms or reader comments never
+counts.  What only its names declare so doesn't count either, unless the page's article is in it.
 
 A null or empty page, and one without content, gives an empty text.  Rows repeated are read each
 for itself; only the named columns are used.
@@ -39,11 +39,15 @@ CLOSES |= {t: {"p"} for t in "address article aside blockquote div dl fieldset f
 SCOPES = set("html body table ul ol dl div section article aside main nav header footer form blockquote".split())
 #: Elements that are never part of an article.
 FOREIGN = set("head nav footer aside form button select option dialog menu".split())
-#: Words in a class, id or role that mark an element as foreign.
+#: Words in a class, id or role that mark an element as foreign, if the article is elsewhere.
 FOREIGN_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                     "cookies copyright disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices "
                     "pager pagination popup promo promoted related replies search share sharing sidebar signup social sponsor "
                     "sponsored subscribe teaser toolbar widget complementary contentinfo".split())
+#: Those of them that hold articles which are not the page's own.
+OTHERS = set("comment comments disqus related replies teaser".split())
+#: Words that turn a name into one of the layout around, such as no-sidebar.
+LAYOUT = set("no not non without with has have hide hidden layout open closed enabled disabled".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -54,16 +58,20 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：،؟।]")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "path", "foreign", "depth")
+    __slots__ = ("tag", "parent", "path", "foreign", "marks", "depth")
 
     def __init__(self, tag: str, parent: Element | None, names: str = ""):
         self.tag, self.parent = tag, parent
         self.path = (parent.path if parent else "") + "/" + tag
         self.depth = parent.depth + 1 if parent else 0
         inside = parent is not None and parent.within("article", "main")
-        self.foreign = bool(parent and parent.foreign or tag in FOREIGN or tag == "header" and not inside
-                            or tag not in ("html", "body", "article", "main")
-                            and not FOREIGN_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())))
+        self.foreign = bool(parent and parent.foreign or tag in FOREIGN or tag == "header" and not inside)
+        #: The elements from the root to here that names mark as foreign, and by which words.
+        self.marks: tuple[tuple[Element, set[str]], ...] = parent.marks if parent else ()
+        if tag not in ("html", "body", "article", "main"):
+            words = (set(re.split(r"[^a-z]+", name)) for name in names.lower().split())
+            if found := set().union(*(w & FOREIGN_NAMES for w in words if w.isdisjoint(LAYOUT))):
+                self.marks += ((self, found),)
 
     def within(self, *tags: str) -> Element | None:
         node = self
@@ -127,9 +135,32 @@ def content_scores(found: list[tuple[Element, str]]) -> np.ndarray:
     return np.sqrt(smooth[:, 0] * smooth[:, 1])
 
 
+def own_blocks(found: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks without those in elements whose names mark them as foreign.
+
+    A mark doesn't hold if the article is inside: the best blocks of the page's article or main
+    elements, or of the whole page if it has none, are then all in marked elements.
+    """
+    if not any(block.marks for block, _ in found):
+        return found
+    scores = content_scores(found)
+    declared = [k for k, (block, _) in enumerate(found) if (top := block.within("article", "main"))
+                and not any(words & OTHERS for _, words in top.marks)]
+    wanted = declared or range(len(found))
+    best = max(wanted, key=lambda k: scores[k])
+    void: set[Element] = set()
+
+    def own(block: Element) -> bool:
+        return all(element in void for element, _ in block.marks)
+
+    while not any(own(found[k][0]) and scores[k] >= scores[best] / 2 for k in wanted):
+        void.add(next(element for element, _ in found[best][0].marks if element not in void))
+    return [(block, text) for block, text in found if own(block)]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space."""
-    found = blocks(page or "")
+    found = own_blocks(blocks(page or ""))
     if not found:
         return ""
     scores = content_scores(found)

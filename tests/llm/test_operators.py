@@ -88,6 +88,16 @@ def test_main_text_without_what_surrounds_it():
     assert html_extraction.main_text(None) == html_extraction.main_text("<script>x") == ""
 
 
+def test_main_text_inside_elements_with_names_of_foreign_ones():
+    p = "<p>A long story, with words, begins here. It goes on, and on.</p>"
+    story = "A long story, with words, begins here. It goes on, and on."
+    menu, notes = "<ul class=menu><li>Home</li><li>News</li></ul>", f"<div class=comments><article>{p}</article></div>"
+    for name in ("content no-sidebar", "with-sidebar", "widget", "promo"):
+        assert html_extraction.main_text(f"{menu}<div class='{name}'><article>{p}{p}</article></div>{notes}") == f"{story} {story}"
+        assert html_extraction.main_text(f"{menu}<div class='{name}'>{p}{p}</div>") == f"{story} {story}"
+    assert html_extraction.main_text(f"<div class=text>{p}</div>{notes}") == story
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x/f", "text"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("a/b/c/f", None), ("g", "text"), ("a/own", "code\nLicensed under CC BY-NC 4.0.")]

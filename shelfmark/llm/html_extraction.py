@@ -3,8 +3,9 @@
 Every piece of text hangs on a path of tags from the root.  Long running text with punctuation
 comes in few, full nodes; menus and teasers come in many short ones.  For each path the text
 length and the punctuation per node are summed, smoothed over neighbouring nodes of the page and
-fused; paths over a threshold are content.  The smallest element around the content is the
-article.  What its tags declare as navigation, notices, adverts, forms or reader comments never
+fused; paths over a threshold are content.  The article is the article or main element around most
+of the content.  Without one it is the smallest element around most of the content, with the elements
+beside it that are mostly content, all other content and the headings above.  What its tags declare as navigation, notices, adverts, forms or reader comments never
 counts.  What only its names declare so doesn't count either, unless the page's article is in it.
 
 A null or empty page, and one without content, gives an empty text.  Rows repeated are read each
@@ -179,7 +180,8 @@ def main_text(page: str | None) -> str:
                 inside.setdefault(id(node), [node, 0])[1] += len(text)
                 node = node.parent
     article = max((n for n, size in inside.values() if size >= 0.7 * whole), key=lambda n: n.depth)
-    article = article.within("article", "main") or article
+    declared = article.within("article", "main")
+    article = declared or article
     while article.parent and (_HEADING.match(article.tag) or article.tag in ("p", "pre", "li")):
         article = article.parent
 
@@ -189,7 +191,27 @@ def main_text(page: str | None) -> str:
             node = node.parent
         return node is not None or block.tag == "h1" and block.parent is article.parent
 
-    kept = [(block, text) for block, text in found if belongs(block)]
+    keep = [belongs(block) for block, _ in found]
+    if declared is None:
+        above, node = set(), article
+        while node:
+            above.add(node)
+            node = node.parent
+
+        def branch(block: Element) -> Element:
+            while block not in above and block.parent not in above:
+                block = block.parent
+            return block
+
+        balance = defaultdict(int)  # text of content less other text
+        for block, text in found:
+            balance[branch(block)] += len(text) if block.path in chosen else -len(text)
+        for k in range(len(found) - 1, -1, -1):
+            block = found[k][0]
+            beside = branch(block)
+            keep[k] |= (block.path in chosen or beside not in above and balance[beside] > 0
+                        or bool(_HEADING.match(block.tag)) and k + 1 < len(found) and keep[k + 1])
+    kept = [x for x, wanted in zip(found, keep, strict=True) if wanted]
     if article.tag in ("", "html", "body"):  # no element holds the article alone: go by its first and last content
         places = [k for k, (block, _) in enumerate(kept) if block.path in chosen]
         first, last = places[0], places[-1]

@@ -98,6 +98,13 @@ def test_main_text_inside_elements_with_names_of_foreign_ones():
     assert html_extraction.main_text(f"<div class=text>{p}</div>{notes}") == story
 
 
+def test_main_text_keeps_content_beside_the_largest_element():
+    p = "<p>A long story, with words, begins here. It goes on, and on.</p>"
+    story = "A long story, with words, begins here. It goes on, and on."
+    page = f"<ul><li>Home</li><li>News</li></ul><div><div class=intro><h2>First</h2>{p}<ul><li>a</li></ul></div><div class=text>{p * 3}</div></div>"
+    assert html_extraction.main_text(page) == " ".join(["First", story, "a", story, story, story])
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x/f", "text"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("a/b/c/f", None), ("g", "text"), ("a/own", "code\nLicensed under CC BY-NC 4.0.")]

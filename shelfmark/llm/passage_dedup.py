@@ -1,9 +1,10 @@
 """Remove passages that earlier documents already have.
 
 Texts are cut into lines and sentences.  Each unit is normalised to its words in lower case and
-hashed; a digest's earliest occurrence, by ``doc_id`` and place, stays.  Later occurrences that
-follow each other in a text form a passage, which is removed if it has at least ``MIN_WORDS``
-words: shorter repeats, such as greetings or a common sentence, are ordinary language.
+hashed; a digest's earliest occurrence, by ``doc_id`` and place, stays.  A later copy of a whole line
+is removed however short it is.  Later sentences that follow each other in a text form a passage,
+which is removed if it has at least ``MIN_WORDS`` words: a common sentence within a line is ordinary
+language.
 
 Units without words belong to the passage around them.  Rows repeated with the same id and text
 count as one document.  A null text has no units.  Only ``doc_id`` and ``text`` are read.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.runs import run_hashes, slices, text_bytes
+from shelfmark.llm.runs import mixed, run_hashes, slices, text_bytes
 from shelfmark.llm.shingles import words
 from shelfmark.session import materialize
 from shelfmark.sources.tables import read_table
@@ -27,8 +28,9 @@ MIN_WORDS = 25
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, digest, place, start, end, words``: the lines and sentences of each
-    text that have words.  ``place`` numbers them; ``start`` and ``end`` are in characters."""
+    """``doc_id, text_hash, line, digest, place, start, end, words``: the sentences and, with ``line``
+    true, the lines of each text that have words.  ``place`` numbers them; ``start`` and ``end`` are in
+    characters.  A sentence ends with its line at the latest, and never has the digest of a line."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,27 +40,29 @@ def units(docs: DataFrame) -> DataFrame:
             if not len(hashes):
                 continue
             white = np.append(data <= 32, True)
-            cut = np.zeros(len(data) + 1, bool)
-            cut[1:] = (data == 10) | np.isin(data, [33, 46, 63]) & white[1:]
-            cut[offsets] = True
-            before = np.cumsum(cut)[first]
-            starts = np.flatnonzero(np.diff(before, prepend=-1))
-            ends = np.append(starts[1:], len(hashes))
-            row = np.searchsorted(at, starts, side="right") - 1
             characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            edge = np.append(first[starts], len(data))
-            end = np.minimum(edge[1:], offsets[row + 1])
-            from_ = characters[offsets[row]]
-            place = np.arange(len(starts)) - np.searchsorted(row, row)
-            columns = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_hash")]
-            columns += [run_hashes(hashes, starts, ends).view(np.int64), place.astype(np.int32),
-                        (characters[edge[:-1]] - from_).astype(np.int32), (characters[end] - from_).astype(np.int32),
-                        (ends - starts).astype(np.int32)]
-            yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
-                                  ["doc_id", "text_hash", "digest", "place", "start", "end", "words"])
+            edges = data == 10
+            for line, ended in ((False, edges | np.isin(data, [33, 46, 63]) & white[1:]), (True, edges)):
+                cut = np.append(False, ended)
+                cut[offsets] = True
+                before = np.cumsum(cut)[first]
+                starts = np.flatnonzero(np.diff(before, prepend=-1))
+                ends = np.append(starts[1:], len(hashes))
+                row = np.searchsorted(at, starts, side="right") - 1
+                edge = np.append(first[starts], len(data))
+                end = np.minimum(edge[1:], offsets[row + 1])
+                from_ = characters[offsets[row]]
+                place = np.arange(len(starts)) - np.searchsorted(row, row)
+                digest = run_hashes(hashes, starts, ends)
+                columns = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_hash")]
+                columns += [np.full(len(row), line), (mixed(digest) if line else digest).view(np.int64), place.astype(np.int32),
+                            (characters[edge[:-1]] - from_).astype(np.int32), (characters[end] - from_).astype(np.int32),
+                            (ends - starts).astype(np.int32)]
+                yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
+                                      ["doc_id", "text_hash", "line", "digest", "place", "start", "end", "words"])
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, f"doc_id {kind}, text_hash long, digest long, place int, start int, end int, words int")
+    return rows.mapInArrow(run, f"doc_id {kind}, text_hash long, line boolean, digest long, place int, start int, end int, words int")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -69,12 +73,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = materialize(rows.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
                            .filter("first <> last").select("digest", "first"))
     later = rows.join(repeated, "digest").filter(rank != F.col("first"))
-    text = Window.partitionBy("doc_id", "text_hash").orderBy("place")
-    runs = later.withColumn("run", F.col("place") - F.dense_rank().over(text))
-    return (runs.dropDuplicates(["doc_id", "text_hash", "place"]).groupBy("doc_id", "text_hash", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min_by("first.doc_id", "place").alias("first_doc_id"))
-            .filter(F.col("words") >= min_words).drop("run"))
+    later = later.dropDuplicates(["doc_id", "text_hash", "line", "place"])
+    text = Window.partitionBy("doc_id", "text_hash", "line").orderBy("place")
+    run = F.when(F.col("line"), F.col("place")).otherwise(F.col("place") - F.row_number().over(text))
+    found = (later.withColumn("run", run).groupBy("doc_id", "text_hash", "line", "run")
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+                  F.min_by("first.doc_id", "place").alias("first_doc_id"))
+             .filter(F.col("line") | (F.col("words") >= min_words)))
+    # The sentences of a repeated line are repeated too: a line is within a passage or apart from all.
+    earlier = (Window.partitionBy("doc_id", "text_hash").orderBy("start", F.desc("end"), "line")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0))).filter("end > covered")
+            .drop("line", "run", "covered"))
 
 
 def without(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -72,6 +72,14 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert rows[1][1][left.removed[0].start:left.removed[0].end].strip() == passage
 
 
+def test_short_repeated_lines_go_and_short_sentences_stay(spark):
+    rows = [(1, "Subscribe to our letter. It is free.\nOne text. See you soon.\n"),
+            (2, "Another text. See you soon.\nSubscribe to our letter. It is free.\nThe end."), (3, "It is free.\nThe end.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passage_dedup.without(docs, passage_dedup.repeated_passages(docs)).collect()}
+    assert left == {2: "Another text. See you soon.\nThe end.", 3: "It is free.\n"}
+
+
 def test_language_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(os.path.join(os.path.dirname(small_dir), "sf0.01", "documents.parquet"))
     got = language_id.document_languages(spark, os.path.join(os.path.dirname(small_dir), "sf0.01"))

@@ -42,7 +42,10 @@ def units(docs: DataFrame) -> DataFrame:
             white = np.append(data <= 32, True)
             characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             edges = data == 10
-            for line, ended in ((False, edges | np.isin(data, [33, 46, 63]) & white[1:]), (True, edges)):
+            stops = np.isin(data, [33, 46, 63]) & white[1:]
+            for a, b, c in map(str.encode, "。！？"):
+                stops[2:] |= (data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c)
+            for line, ended in ((False, edges | stops), (True, edges)):
                 cut = np.append(False, ended)
                 cut[offsets] = True
                 before = np.cumsum(cut)[first]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfmark.llm import (attention_lm, byte_bpe, decontamination, exact_dedup, html_extraction, language_id, license_scan,
-                           near_dedup, passage_dedup, token_files)
+                           near_dedup, passage_dedup, shingles, token_files)
 from shelfmark.llm.runs import text_bytes
 
 
@@ -80,6 +80,26 @@ def test_short_repeated_lines_go_and_short_sentences_stay(spark):
     assert left == {2: "Another text. See you soon.\nThe end.", 3: "It is free.\n"}
 
 
+def test_words_of_scripts_without_spaces():
+    texts = ["日本語、テスト。ab “cd” é€f", "ไทย x", "語", "語a語", None, "𠀀😀b\u3000c…"]
+    data, offsets = text_bytes(pa.array(texts, pa.string()))
+    hashes, starts, ends, at = shingles.words(data, offsets)
+    found = [data[a:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)]
+    assert [found[a:b] for a, b in zip(at, at[1:], strict=False)] == [
+        [*"日本語テスト", "ab", "cd", "é€f"], [*"ไทย", "x"], ["語"], ["語", "a", "語"], [], ["𠀀", "😀b", "c"]]
+    assert hashes[2] == hashes[at[2]]
+
+
+def test_repeated_passages_and_items_within_chinese_lines(spark):
+    rng = random.Random(5)
+    one, two, three, four = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40)) + "。" for _ in range(4))
+    docs = spark.createDataFrame([(1, one + two), (2, three + two + four)], "doc_id long, text string")
+    (left,) = passage_dedup.without(docs, passage_dedup.repeated_passages(docs)).collect()
+    assert (left.doc_id, left.text) == (2, three + four)
+    items = spark.createDataFrame([(1, four)], "item_id int, text string")
+    assert {r.doc_id for r in decontamination.contaminated(docs, items).collect()} == {2}
+
+
 def test_language_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(os.path.join(os.path.dirname(small_dir), "sf0.01", "documents.parquet"))
     got = language_id.document_languages(spark, os.path.join(os.path.dirname(small_dir), "sf0.01"))

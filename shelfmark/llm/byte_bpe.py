@@ -73,10 +73,10 @@ FROM tokens JOIN vocabulary USING (id) GROUP BY run
 class Codec:
     """Encoder and decoder of one rank file; holds a DuckDB connection of its own process.
 
-    ``remembered`` bounds the distinct words kept between batches.
+    ``remembered`` bounds the bytes of words kept between batches, per direction.
     """
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, remembered: int = 1_000_000):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, remembered: int = 64 << 20):
         import duckdb
         import regex
 

@@ -46,8 +46,10 @@ def later_copies(docs: DataFrame, hashes: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, part, hash, text``; only texts with one of the ``hashes`` are compared.
     """
-    texts = materialize(docs.join(hashes, "hash", "left_semi"))
-    first = texts.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"))
+    # The texts are shuffled once whatever the number of hashes, so the work grows evenly.
+    texts = materialize(docs.join(hashes.hint("merge"), "hash", "left_semi"))
+    # Written, so that the join reads plain shuffles and adaptive execution can split a frequent text.
+    first = materialize(texts.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1"))
     same = (texts["hash"] == first["hash"]) & (texts["text"] == first["text"]) & (first["first_id"] < texts["doc_id"])
     return texts.join(first, same, "left_semi").select("doc_id", "part", "hash")
 

@@ -92,7 +92,7 @@ class Model:
         order = np.argsort(-count, kind="stable")
         active = len(count) - np.searchsorted(np.sort(count), np.arange(count.max(initial=0)), side="right")
         best = np.zeros((len(count), n), np.float32)
-        came = np.empty(len(scores), np.int8)
+        came = np.empty(len(scores), np.int16)
         stayed = np.empty((len(scores), n), bool)
         at = offsets[:-1][order]
         for t, k in enumerate(active.tolist()):
@@ -101,7 +101,7 @@ class Model:
             came[here] = now.argmax(axis=1)
             stayed[here] = now >= top - SWITCH
             now[:] = np.maximum(now - top, -SWITCH) + scores[here]
-        labels = np.empty(len(scores), np.int8)
+        labels = np.empty(len(scores), np.int16)
         current = best.argmax(axis=1)
         for t in range(len(active) - 1, -1, -1):
             k = int(active[t])

@@ -85,22 +85,21 @@ class Memory:
     """Remembers a sequence of numbers for every distinct run seen by this worker process.
 
     ``compute`` gets the bytes of each new run and returns all their results, one after the
-    other, and the length of each.  ``most`` bounds the
-    remembered runs: beyond it the memory starts anew.
+    other, and the length of each.  Runs are known by their hashes, kept sorted in an array, so a run
+    takes 20 bytes besides its results.  ``most_bytes`` bounds all of it: beyond it the memory starts anew.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, list[int]]], dtype, most: int = 1_500_000):
-        self.compute, self.dtype, self.most = compute, np.dtype(dtype), most
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, list[int]]], dtype, most_bytes: int = 64 << 20):
+        self.compute, self.dtype, self.most_bytes = compute, np.dtype(dtype), most_bytes
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[int, int] = {}
+        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.pool, self.offsets, self.used = np.empty(1 << 16, self.dtype), np.zeros(1 << 16, np.int64), 0
 
-    def _append(self, hashes: list[int], results: np.ndarray, lengths: list[int]) -> None:
+    def _append(self, results: np.ndarray, lengths: list[int]) -> None:
         first, new = len(self.places), offsets_of(lengths) + self.used
-        self.places.update(zip(hashes, range(first, first + len(hashes)), strict=True))
-        while len(self.offsets) <= len(self.places):
+        while len(self.offsets) <= first + len(lengths):
             self.offsets = np.concatenate([self.offsets, np.zeros_like(self.offsets)])
         while len(self.pool) < new[-1]:
             self.pool = np.concatenate([self.pool, np.empty_like(self.pool)])
@@ -113,15 +112,20 @@ class Memory:
         if not len(starts):
             return np.empty(0, self.dtype), np.empty(0, np.int64)
         hashes, first, inverse = np.unique(run_hashes(values, starts, ends), return_index=True, return_inverse=True)
-        if len(self.places) > self.most:
+        if 20 * len(self.hashes) + self.pool.itemsize * self.used > self.most_bytes:
             self._clear()
-        keys = hashes.tolist()
-        places = np.array([self.places.get(h, -1) for h in keys])
-        if len(new := np.flatnonzero(places < 0)):
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == hashes[inside]
+        places = np.empty(len(hashes), np.int32)
+        places[known] = self.places[at[known]]
+        if len(new := np.flatnonzero(~known)):
             data, width = values.tobytes(), values.itemsize
             runs = [data[a * width : b * width] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+            self._append(*self.compute(runs))
             places[new] = np.arange(len(self.places), len(self.places) + len(new))
-            self._append([keys[k] for k in new.tolist()], *self.compute(runs))
+            self.hashes, self.places = np.insert(self.hashes, at[new], hashes[new]), np.insert(self.places, at[new], places[new])
         places = places[inverse]
         lengths = self.offsets[places + 1] - self.offsets[places]
         return self.pool[spans(self.offsets[places], lengths)], lengths

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,6 @@ BLOCK = 1 << 16
 _LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
 _SEPARATOR = "\x01"
 
-_memories: dict[int, Memory] = {}
-
 
 def pack(ids: np.ndarray) -> list[bytes]:
     """The compressed byte planes of all blocks of ``ids``, lowest bytes first."""
@@ -53,34 +52,61 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.concatenate([b.reshape(-1).view("<u4") for b in blocks]) if blocks else np.empty(0, "<u4")
 
 
-def _word_ids(definition: bytes) -> Memory:
-    """Ids of words by the tokenizers library, remembered within this worker process."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    (mark,), = encode([_SEPARATOR])
-
-    def compute(runs: list[bytes]) -> tuple[np.ndarray, list[int]]:
-        texts = [r.decode() for r in runs]
-        plain = [k for k, t in enumerate(texts) if _SEPARATOR not in t]
-        out: list = [None] * len(texts)
-        for k in set(range(len(texts))).difference(plain):
-            out[k] = encode([texts[k]])[0]
-        # One call for all words: a separate token keeps them apart.
-        for start in range(0, len(plain), 20_000):
-            part = plain[start : start + 20_000]
-            ids = np.array(encode([f" {_SEPARATOR} ".join([texts[k] for k in part])])[0], np.int32)
-            for k, word in zip(part, np.split(ids, np.flatnonzero(ids == mark)), strict=True):
-                out[k] = word[1:] if len(word) and word[0] == mark else word
-        return np.concatenate([np.asarray(x, np.int32) for x in out]), list(map(len, out))
-
-    return Memory(compute, np.int32)
+class WordCoder:
+    """Ids of texts by a word-level tokenizer of the tokenizers library.
+
+    Words are encoded once and remembered within this worker process.  Texts that hold the name of a
+    special token go to the library as a whole, as such names count only in the original case.
+    """
+
+    def __init__(self, definition: bytes):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole, self.plain = Tokenizer.from_str(definition.decode()), Tokenizer.from_str(definition.decode())
+        self.plain.encode_special_tokens = True  # their names in lower-cased words are ordinary text
+        self.names = [t.content for t in self.whole.get_added_tokens_decoder().values() if t.special]
+        (self.mark,) = self._plain_ids(_SEPARATOR)
+        self.words = Memory(self._encode_words, np.int32)
+
+    def _plain_ids(self, text: str) -> list[int]:
+        return self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = [r.decode() for r in runs]
+        alone = {k: self._plain_ids(w) for k, w in enumerate(words) if _SEPARATOR in w}
+        for k in alone:
+            words[k] = ""
+        found, lengths = [], []
+        # One call for many words: a separate token keeps them apart.
+        for start in range(0, len(words), 20_000):
+            ids = np.array(self._plain_ids(f" {_SEPARATOR} ".join(words[start : start + 20_000])), np.int32)
+            marks = np.flatnonzero(ids == self.mark)
+            lengths.append(np.diff(marks, prepend=-1, append=len(ids)) - 1)
+            found.append(np.delete(ids, marks))
+        found, lengths = np.concatenate(found), np.concatenate(lengths)
+        if alone:
+            at = np.repeat(offsets_of(lengths)[list(alone)], [len(x) for x in alone.values()])
+            found = np.insert(found, at, np.concatenate([np.array(x, np.int32) for x in alone.values()]))
+            lengths[list(alone)] = [len(x) for x in alone.values()]
+        return found, lengths
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (null: none), one after the other, and their offsets."""
+        data, offsets = text_bytes(column)
+        ids, ends = by_run(self.words, _LOWER[data], offsets, word_cuts(data), skip=32)
+        named = np.zeros(len(column), bool)
+        for name in self.names:
+            named |= pc.fill_null(pc.match_substring(column, name), False).to_numpy(zero_copy_only=False)
+        if named.any():
+            rows = [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+            for i in np.flatnonzero(named).tolist():
+                rows[i] = np.array(self.whole.encode(column[i].as_py(), add_special_tokens=False).ids, np.int32)
+            ids, ends = np.concatenate(rows), offsets_of([len(r) for r in rows])
+        return ids, ends
+
+
+_coders: dict[int, WordCoder] = {}
 
 
 def write(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
@@ -90,12 +116,11 @@ def write(docs: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _memories:
-            _memories[key] = _word_ids(shared.value)
+        if key not in _coders:
+            _coders[key] = WordCoder(shared.value)
         shard, at = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            ids, ends = by_run(_memories[key], _LOWER[data], offsets, word_cuts(data), skip=32)
+            ids, ends = _coders[key].encode(batch.column("text"))
             ids = np.insert(ids, ends[1:], end_id)
             lengths = np.diff(ends) + 1
             columns = {"shard": pa.array([shard], pa.int32()), "start": pa.array([at], pa.int64()),

@@ -153,6 +153,19 @@ def test_token_files_hold_the_library_ids(spark, odd_dir):
         at += len(ids)
 
 
+def test_word_ids_of_special_names_and_control_characters():
+    from tokenizers import Tokenizer
+
+    definition = token_files.read_tokenizer()
+    library = Tokenizer.from_str(definition.decode())
+    rng = random.Random(6)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "\x01", "Word", " ", "  ", "it's", "é", "12", "!?", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(500)] + [None, "\x01", "a \x01 b"]
+    ids, ends = token_files.WordCoder(definition).encode(pa.array(texts, pa.string()))
+    for k, wanted in enumerate(texts):
+        assert ids[ends[k]:ends[k + 1]].tolist() == library.encode(wanted or "", add_special_tokens=False).ids, wanted
+
+
 def test_model_beats_word_counts_on_held_out_documents(spark, odd_dir):
     tested = attention_lm.document_scores(spark, odd_dir).filter("held_out").collect()
     assert sum(r.score for r in tested) > sum(r.base_score for r in tested)

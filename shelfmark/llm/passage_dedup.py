@@ -73,8 +73,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     document that has the earliest copy of their first unit."""
     rows = materialize(units(docs))
     rank = F.struct("doc_id", "text_hash", "place")
-    repeated = materialize(rows.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-                           .filter("first <> last").select("digest", "first"))
+    repeated = materialize(rows.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                           .filter("n > 1").select("digest", "first"))
     later = rows.join(repeated, "digest").filter(rank != F.col("first"))
     later = later.dropDuplicates(["doc_id", "text_hash", "line", "place"])
     text = Window.partitionBy("doc_id", "text_hash", "line").orderBy("place")

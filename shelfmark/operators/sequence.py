@@ -110,3 +110,18 @@ def neighbours(df: DataFrame, keys: list[str], order: list, values: list[str],
     if nxt:
         out = out.withColumn(nxt, F.coalesce(F.col("_lead"), F.col("_next_first")))
     return out.drop(_SLICE, "_val", "_lag", "_lead", "_prev_last", "_next_first")
+
+
+def running_max(df: DataFrame, keys: list[str], position: str, value: str, name: str, width: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the rows of the same ``keys`` up to and including the own ``position``.
+
+    Rows are windowed per (key, ``width`` positions); a table with one row for each of these slices supplies
+    the largest value of all earlier ones.
+    """
+    sliced = df.withColumn(_SLICE, F.floor(F.col(position) / F.lit(width)))
+    largest = sliced.groupBy(*keys, _SLICE).agg(F.max(value).alias("_largest"))
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = largest.select(*keys, _SLICE, F.max("_largest").over(earlier).alias("_before"))
+    here = Window.partitionBy(*keys, _SLICE).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    return (sliced.withColumn("_here", F.max(value).over(here)).join(before, [*keys, _SLICE])
+                  .withColumn(name, F.greatest("_here", "_before")).drop(_SLICE, "_here", "_before"))

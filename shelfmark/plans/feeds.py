@@ -15,7 +15,7 @@ from shelfmark.session import materialize
 from shelfmark.sources import tables
 
 
-def _landed(decoded: DataFrame, columns: list | None = None) -> DataFrame:
+def landed(decoded: DataFrame, columns: list | None = None) -> DataFrame:
     """Write the decoded records (typed columns, reason, raw bytes) once and read them back.
 
     Decoding is a map-only pass; landing it means every report filters and aggregates typed
@@ -29,12 +29,12 @@ def _landed(decoded: DataFrame, columns: list | None = None) -> DataFrame:
 
 def decoded_promo_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every promo_feed record decoded, with ``reason`` (null when accepted) and ``decodes``."""
-    return _landed(decode_promo_records(tables.promo_feed(spark, data_dir)))
+    return landed(decode_promo_records(tables.promo_feed(spark, data_dir)))
 
 
 def decoded_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book_feed record decoded, with ``reason`` (null when accepted) and ``decodes``."""
-    return _landed(decode_book_records(tables.book_feed(spark, data_dir)))
+    return landed(decode_book_records(tables.book_feed(spark, data_dir)))
 
 
 def decode_promo_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record of both topics that the enrichment cannot accept, with its first reason,
     raw key and value bytes and record timestamp (the quarantine)."""
     cols = ["topic", "partition", "offset", "reason", F.col("key_bytes").alias("key"), "value", "timestamp"]
-    promo = _landed(decode_promo_records(tables.promo_feed(spark, data_dir)), cols)
-    book = _landed(decode_book_records(tables.book_feed(spark, data_dir)), cols)
+    promo = landed(decode_promo_records(tables.promo_feed(spark, data_dir)), cols)
+    book = landed(decode_book_records(tables.book_feed(spark, data_dir)), cols)
     return promo.unionByName(book).filter(F.col("reason").isNotNull())
 
 
@@ -68,7 +68,7 @@ def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 
-def _feed_changes(promo: DataFrame) -> DataFrame:
+def feed_changes(promo: DataFrame) -> DataFrame:
     """Accepted promo feed records as classified log rows."""
     acc = promo.filter(F.col("reason").isNull())
     book_id, promo_id, value = F.col("book_id"), F.col("promo_id"), F.col("promo_value")
@@ -79,7 +79,7 @@ def _feed_changes(promo: DataFrame) -> DataFrame:
         log_order(F.col("timestamp"), PROMO_KIND, F.col("partition"), F.col("offset")).alias("ord"))
 
 
-def _feed_books(book: DataFrame, extra: list) -> DataFrame:
+def feed_books(book: DataFrame, extra: list) -> DataFrame:
     acc = book.filter(F.col("reason").isNull())
     return acc.select("book_id", log_order(F.col("timestamp"), BOOK_KIND, F.col("partition"), F.col("offset"))
                       .alias("ord"), "partition", "offset", *extra)
@@ -105,9 +105,9 @@ def _event_json(payload) -> F.Column:
 def enrich_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch replay of both raw topics from their first offset: every accepted book record
     stamped with the promotions active at its position, with its output wire JSON."""
-    changes = list_changes(_feed_changes(decoded_promo_feed(spark, data_dir)))
+    changes = list_changes(feed_changes(decoded_promo_feed(spark, data_dir)))
     landed_books = decoded_book_feed(spark, data_dir)
-    books = _feed_books(landed_books, ["key_bytes"])
+    books = feed_books(landed_books, ["key_bytes"])
     stamped = stamp_books(changes.select("book_id", "promo_id", "action", "value", "ord"), books) \
         .withColumn("discount", best_discount(F.col("active_promos")))
     payloads = landed_books.filter(F.col("reason").isNull()).select(
@@ -122,10 +122,10 @@ def enrich_feed_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new raw book records enriched with state from the snapshot, the archive and the new
     promotion records together (one log, in log order)."""
     from shelfmark.plans.archive import seeded_changes
-    feed = list_changes(_feed_changes(decoded_promo_feed(spark, data_dir)))
+    feed = list_changes(feed_changes(decoded_promo_feed(spark, data_dir)))
     cols = ["book_id", "promo_id", "action", "value", "ord"]
     changes = seeded_changes(spark, data_dir).select(*cols).unionByName(feed.select(*cols))
-    books = _feed_books(decoded_book_feed(spark, data_dir), [])
+    books = feed_books(decoded_book_feed(spark, data_dir), [])
     stamped = stamp_books(changes, books)
     return stamped.select("partition", "offset", "book_id", "active_promos",
                           best_discount_or_null(F.col("active_promos")).alias("discount"))

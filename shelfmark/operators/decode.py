@@ -13,6 +13,8 @@ A record is rejected with the first reason that applies, in this order:
 
 The first four mean the value does not decode at all; the typed tables hold
 every record that decodes, and validation adds the last four.
+
+``tolerant_reason`` is the reason when undeclared fields are ignored at every level.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,10 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return F.try_element_at(F.array_compact(candidates), F.lit(1))
 
 
+def _reasons(checks: list[tuple[str, Column]]) -> tuple[Column, Column]:
+    return _first_reason(checks), _first_reason([c for c in checks if c[0] != UNKNOWN_FIELD])
+
+
 def _any(checks: list[Column]) -> Column:
     """True when any check is true (nulls count as false), compiled as split array elements."""
     return F.array_contains(F.array(*[F.coalesce(c, F.lit(False)) for c in checks]), True)
@@ -87,7 +93,7 @@ def decode_promo_records(raw: DataFrame) -> DataFrame:
     event_type = W.text(f["eventType"])
     payload_null = W.is_null(f["payload"])
     upsert = F.coalesce(event_type.isin(*UPSERT_TYPES), F.lit(False))
-    reason = _first_reason([
+    reason, tolerant_reason = _reasons([
         (NULL_EVENT, null_event), (MALFORMED, malformed), (UNKNOWN_FIELD, unknown), (BAD_VALUE, bad),
         (MISSING_BOOK_ID, payload_null | W.is_null(f["p_bookId"])),
         (MISSING_EVENT_TYPE, event_type.isNull()),
@@ -106,7 +112,7 @@ def decode_promo_records(raw: DataFrame) -> DataFrame:
         payload_null.alias("payload_is_null"),
         F.col("key").cast("string").alias("key"),
         "partition", "offset", "timestamp",
-        reason.alias("reason"),
+        reason.alias("reason"), tolerant_reason.alias("tolerant_reason"),
         F.col("key").alias("key_bytes"), "value", "topic",
         F.when(W.int_coerced(f["p_promoValue"]), F.to_json(f["p_promoValue"].v)).alias("_promo_value_sent"),
         F.when(W.is_string(f["p_bookId"]), F.try_variant_get(f["p_bookId"].v, "$", "string")).alias("_raw_book_id"),
@@ -147,7 +153,7 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
                + [~W.text_ok(f[f"p_{k}"]) for k in _BOOK_TEXT]
                + [_unreadable(f, typed, f"p_{k}") for k in _BOOK_INT])
     payload_null = W.is_null(f["payload"])
-    reason = _first_reason([
+    reason, tolerant_reason = _reasons([
         (NULL_EVENT, null_event), (MALFORMED, malformed), (UNKNOWN_FIELD, unknown), (BAD_VALUE, bad),
         (MISSING_BOOK_ID, payload_null | W.is_null(f["p_bookId"])),
     ])
@@ -190,7 +196,7 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
         payload_null.alias("payload_is_null"),
         F.col("key").cast("string").alias("key"),
         "headers", "partition", "offset", "timestamp",
-        reason.alias("reason"),
+        reason.alias("reason"), tolerant_reason.alias("tolerant_reason"),
         F.col("key_bytes") if "key_bytes" in raw.columns else F.col("key").alias("key_bytes"), "value", "topic",
         F.concat(coerced, promo_coerced).alias("_coerced"),
         F.when(W.is_string(f["p_bookId"]), F.try_variant_get(f["p_bookId"].v, "$", "string")).alias("_raw_book_id"),

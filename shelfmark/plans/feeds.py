@@ -47,6 +47,12 @@ def decode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_book_feed(spark, data_dir).filter("decodes").select(*BOOK_DECODED_COLUMNS)
 
 
+def quarantine(promo: DataFrame, book: DataFrame, reason: str = "reason") -> DataFrame:
+    """The decoded records of both topics with a ``reason``, with their raw key and value bytes."""
+    cols = ["topic", "partition", "offset", F.col(reason).alias("reason"), F.col("key_bytes").alias("key"), "value", "timestamp"]
+    return promo.select(*cols).unionByName(book.select(*cols)).filter("reason IS NOT NULL")
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record of both topics that the enrichment cannot accept, with its first reason,
     raw key and value bytes and record timestamp (the quarantine)."""
@@ -68,15 +74,15 @@ def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 
-def feed_changes(promo: DataFrame) -> DataFrame:
-    """Accepted promo feed records as classified log rows."""
+def feed_changes(promo: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Accepted promo feed records as classified log rows, with ``extra`` columns."""
     acc = promo.filter(F.col("reason").isNull())
     book_id, promo_id, value = F.col("book_id"), F.col("promo_id"), F.col("promo_value")
     return acc.select(
         book_id.alias("book_id"), promo_id.alias("promo_id"), F.col("event_type"),
         promo_action(F.col("event_type"), book_id, promo_id, value, ~F.col("payload_is_null")).alias("action"),
         value.alias("value"), F.col("timestamp").alias("ts"), "partition", "offset",
-        log_order(F.col("timestamp"), PROMO_KIND, F.col("partition"), F.col("offset")).alias("ord"))
+        log_order(F.col("timestamp"), PROMO_KIND, F.col("partition"), F.col("offset")).alias("ord"), *extra)
 
 
 def feed_books(book: DataFrame, extra: list) -> DataFrame:
@@ -148,14 +154,19 @@ def append_feed_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.unionByName(new.dropDuplicates(["partition", "offset"]))
 
 
+def archived_event_json(**replaced) -> F.Column:
+    """Wire JSON of an archived book event; ``replaced`` gives other values for fields of its payload."""
+    p = F.col("payload")
+    payload = F.struct(*[(replaced[k] if k in replaced else instant_json(p[k]) if k == "timestamp" else p[k]).alias(k)
+                         for k in BOOK_COLUMNS])
+    return F.to_json(F.struct(F.col("eventId"), F.col("eventType"), instant_json(F.col("occurredAt")).alias("occurredAt"),
+                              F.when(p.isNotNull(), payload).alias("payload")), {"ignoreNullFields": "false"})
+
+
 def encode_book_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived book events as wire JSON documents in the enrichment's output format."""
     ev = tables.once_per_position(tables.book_events(spark, data_dir))
-    p = F.col("payload")
-    payload = F.struct(*[(instant_json(p[k]) if k == "timestamp" else p[k]).alias(k) for k in BOOK_COLUMNS])
-    doc = F.to_json(F.struct(F.col("eventId"), F.col("eventType"), instant_json(F.col("occurredAt")).alias("occurredAt"),
-                             F.when(p.isNotNull(), payload).alias("payload")), {"ignoreNullFields": "false"})
-    return ev.select("partition", "offset", doc.alias("json"))
+    return ev.select("partition", "offset", archived_event_json().alias("json"))
 
 
 def write_log(df: DataFrame, path: str) -> None:

@@ -37,6 +37,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the checkpoint and the tables of a streaming job."""
+    return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Write ``df`` as Parquet below the shared checkpoint folder and continue from the files.
 

@@ -1,19 +1,19 @@
 """Command-line runner: ``python -m shelfmark JOB DATA_DIR OUT_DIR [--format parquet|json]``.
 
-Runs one job over the tables in ``DATA_DIR`` and writes its result to ``OUT_DIR``.  The result
-is first written to a new sibling folder and then published under ``OUT_DIR/current`` by a
-small pointer file, so readers never see a half-written table and a rerun replaces the table
-as a whole.  ``enrich_book_feed`` also accepts ``--format kafka-shape``, writing ``key`` and
+Runs one job over the tables in ``DATA_DIR`` and replaces the table in ``OUT_DIR`` by its result.  Each run
+writes a version of its own, and readers take the newest complete one (``shelfmark.sources.versions``), so they
+never see a half-written table.  ``enrich_book_feed`` also accepts ``--format kafka-shape``, writing ``key`` and
 ``value`` columns as the output topic expects.
 """
 
 import argparse
 import inspect
-import uuid
 
-from shelfmark.plans import enrichment, feeds, history, reports, store
+from shelfmark.plans import corrections, enrichment, feeds, history, partitions, reports, store
 from shelfmark.session import builder
+from shelfmark.sources.versions import write_version
 from shelfmark.streaming import jobs as streams
+from shelfmark.streaming import publish
 
 def _is_job(fn) -> bool:
     """A job takes ``(spark, data_dir)``; any further parameters have defaults."""
@@ -26,7 +26,7 @@ def _is_job(fn) -> bool:
 
 
 JOBS = {}
-for module in (enrichment, store, history, feeds, reports, streams):
+for module in (enrichment, store, history, feeds, partitions, corrections, reports, streams, publish):
     for name in dir(module):
         fn = getattr(module, name)
         if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
@@ -35,17 +35,10 @@ for module in (enrichment, store, history, feeds, reports, streams):
 
 
 def write_table(df, out_dir: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to a fresh folder below ``out_dir`` and point ``out_dir/current`` at it."""
-    spark = df.sparkSession
-    version = f"{out_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
+    """Replace the table in ``out_dir`` by ``df`` as a whole, and return the folder of the new version."""
     if fmt == "kafka-shape":
-        df.select("key", "value").write.parquet(version)
-    elif fmt == "json":
-        df.write.json(version)
-    else:
-        df.write.parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/current")
-    return version
+        df, fmt = df.select("key", "value"), "parquet"
+    return f"{out_dir}/version={write_version(df, out_dir, fmt=fmt)}"
 
 
 def main(argv=None):

@@ -27,6 +27,7 @@ from shelfmark.operators.changelog import UPSERT_TYPES
 NULL_EVENT, MALFORMED, UNKNOWN_FIELD, BAD_VALUE = "null_event", "malformed_json", "unknown_field", "bad_value"
 MISSING_BOOK_ID, MISSING_EVENT_TYPE = "missing_book_id", "missing_event_type"
 MISSING_PROMO_ID, MISSING_PROMO_VALUE = "missing_promo_id", "missing_promo_value"
+LIST_VALUE = "payload.activePromos.value"
 UNDECODABLE = (NULL_EVENT, MALFORMED, UNKNOWN_FIELD, BAD_VALUE)
 REASONS = UNDECODABLE + (MISSING_BOOK_ID, MISSING_EVENT_TYPE, MISSING_PROMO_ID, MISSING_PROMO_VALUE)
 
@@ -185,7 +186,7 @@ def decode_book_records(raw: DataFrame) -> DataFrame:
           for k in ("publishedYear", "pageCount", "discount")]))
     promo_coerced = F.transform(F.filter(F.coalesce(promos_arr, F.array().cast("array<variant>")),
                                          lambda e: W.int_coerced(W.of(F.try_variant_get(e, "$.value", "variant")))),
-                                lambda e: F.struct(F.lit("payload.activePromos.value").alias("field"),
+                                lambda e: F.struct(F.lit(LIST_VALUE).alias("field"),
                                                    F.to_json(F.try_variant_get(e, "$.value", "variant")).alias("sent"),
                                                    W.lenient_int(W.of(F.try_variant_get(e, "$.value", "variant"))).alias("decoded")))
     return _with_decodes(d.select(

@@ -64,8 +64,8 @@ def seeded_changes(spark: SparkSession, data_dir: str, rows: DataFrame | None =
     return seed_changes(snapshot(spark, data_dir)).select(*cols).unionByName(list_changes(rows).select(*cols))
 
 
-def latest_book_rows(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
-    """Per book, ``fields`` of its latest archived book row in log order (by aggregation)."""
-    books = book_log(spark, data_dir, {f: f"payload.{f}" for f in fields})
+def latest_book_rows(spark: SparkSession, data_dir: str, fields: list[str], books: DataFrame) -> DataFrame:
+    """Per book of ``books``, ``fields`` of its latest archived book row in log order (by aggregation)."""
+    books = book_log(spark, data_dir, {f: f"payload.{f}" for f in fields}).join(books, "book_id", "left_semi")
     latest = books.groupBy("book_id").agg(F.max_by(F.struct(*fields), F.col("ord")).alias("_l"))
     return latest.select("book_id", *[F.col(f"_l.{f}").alias(f) for f in fields])

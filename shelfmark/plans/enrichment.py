@@ -14,6 +14,7 @@ from shelfmark.operators.snapshot import seed_changes
 from shelfmark.plans.archive import book_log, enriched_archive, promo_log, seeded_changes, snapshot
 from shelfmark.session import materialize
 from shelfmark.sources import tables
+from shelfmark.sources.versions import newest_version, write_version
 
 UTC = dt.timezone.utc
 
@@ -137,6 +138,14 @@ def audit_enriched_books(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.size("active_promos").alias("promo_count"), "discount")
 
 
+def append_audit(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Append the audit entries that the table at ``path`` does not have yet, so a rerun adds nothing twice."""
+    entries = audit_enriched_books(spark, data_dir)
+    if newest_version(spark, path) is not None:
+        entries = entries.join(spark.read.parquet(path).select("partition", "offset"), ["partition", "offset"], "left_anti")
+    write_version(entries, path)
+
+
 BOOK_FIELDS = ["title", "authors", "description", "coverImage", "category", "publisher", "publishedYear",
                "language", "pageCount", "price", "activePromos", "discount", "status", "timestamp"]
 SNAPSHOT_COLUMNS = ["book_id", "partition", "offset", "event_id", "event_type", "title", "authors", "description",

@@ -13,6 +13,7 @@ from shelfmark.operators.decode import (BOOK_DECODED_COLUMNS, PROMO_DECODED_COLU
                                         decode_promo_records)
 from shelfmark.session import materialize
 from shelfmark.sources import tables
+from shelfmark.sources.versions import write_version
 
 
 def landed(decoded: DataFrame, columns: list | None = None) -> DataFrame:
@@ -53,6 +54,17 @@ def quarantine(promo: DataFrame, book: DataFrame, reason: str = "reason") -> Dat
     return promo.select(*cols).unionByName(book.select(*cols)).filter("reason IS NOT NULL")
 
 
+def land_feeds(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write both decoded topics and the quarantine as tables below ``out``, each replaced as a whole.
+
+    ``promos`` and ``books`` hold the records that decode, ``quarantine`` all that the enrichment cannot accept.
+    """
+    promo, book = decoded_promo_feed(spark, data_dir), decoded_book_feed(spark, data_dir)
+    write_version(quarantine(promo, book), f"{out}/quarantine")
+    write_version(promo.filter("decodes").select(*PROMO_DECODED_COLUMNS), f"{out}/promos")
+    write_version(book.filter("decodes").select(*BOOK_DECODED_COLUMNS), f"{out}/books")
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record of both topics that the enrichment cannot accept, with its first reason,
     raw key and value bytes and record timestamp (the quarantine)."""

@@ -1,10 +1,11 @@
 """Monitoring reports over the archives and the raw feeds."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import canonical_id, utc_day, utc_month
 from shelfmark.operators.changelog import REMOVE_TYPES, UPSERT, UPSERT_TYPES
+from shelfmark.operators.decode import LIST_VALUE
 from shelfmark.operators.sequence import neighbours
 from shelfmark.plans.archive import book_log, promo_log
 from shelfmark.plans.feeds import decoded_book_feed, decoded_promo_feed, rejected_records
@@ -148,15 +149,33 @@ def unknown_promo_types(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
 
 
+#: The text of a JSON string or number after the name of its field.
+_TEXT_OF = r'"{}"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}}\]\s]+)'
+
+
+def _as_sent(name: str) -> Column:
+    """The text of field ``name`` in a raw record; parsed numbers have lost trailing zeros and exponents."""
+    return F.regexp_extract(F.col("value").cast("string"), _TEXT_OF.format(name), 1)
+
+
 def value_coercions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted raw records whose integers were sent as text or with a fraction."""
+    """Accepted raw records whose integers were sent as text or with a fraction or exponent."""
     p = decoded_promo_feed(spark, data_dir).filter(F.col("decodes") & F.col("_promo_value_sent").isNotNull()) \
         .select("topic", "partition", "offset", F.lit("payload.promoValue").alias("field"),
-                F.col("_promo_value_sent").alias("sent"), F.col("promo_value").alias("decoded"))
-    b = decoded_book_feed(spark, data_dir).filter("decodes").select(
-        "topic", "partition", "offset", F.explode("_coerced").alias("c")) \
-        .select("topic", "partition", "offset", "c.field", "c.sent", "c.decoded")
-    return p.unionByName(b)
+                _as_sent("promoValue").alias("sent"), F.col("promo_value").alias("decoded"))
+    b = decoded_book_feed(spark, data_dir).filter(F.col("decodes") & (F.size("_coerced") > 0))
+    fields = ("publishedYear", "pageCount", "discount")
+    single = b.select("topic", "partition", "offset", "value", F.explode("_coerced").alias("c")).filter(
+        F.col("c.field") != LIST_VALUE)
+    sent = F.coalesce(*[F.when(F.col("c.field") == f"payload.{k}", _as_sent(k)) for k in fields])
+    single = single.select("topic", "partition", "offset", "c.field", sent.alias("sent"), "c.decoded")
+    # The coerced values of the list, in order: those in quotes, with a point or with an exponent.
+    entries = F.regexp_extract(F.col("value").cast("string"), r'"activePromos"\s*:\s*\[([^\]]*)\]', 1)
+    texts = F.filter(F.regexp_extract_all(entries, F.lit(_TEXT_OF.format("value")), 1), lambda t: t.rlike('^"|[.eE]'))
+    coerced = F.filter("_coerced", lambda c: c["field"] == LIST_VALUE)
+    listed = b.select("topic", "partition", "offset", F.explode(F.arrays_zip(coerced.alias("c"), texts.alias("sent"))).alias("z"))
+    return p.unionByName(single).unionByName(
+        listed.select("topic", "partition", "offset", "z.c.field", "z.sent", "z.c.decoded"))
 
 
 def promo_event_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df, compression: str = "snappy"):
     """Write ``df`` as Parquet below the shared checkpoint folder and continue from the files.
 
     Used where a plan fans out (one intermediate read by several branches): the
@@ -52,5 +52,5 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/shelfmark-stage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.parquet(path)

@@ -71,7 +71,7 @@ def units(docs: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text_hash, start, end, words, first_doc_id``: passages to remove, and the
     document that has the earliest copy of their first unit."""
-    rows = materialize(units(docs))
+    rows = materialize(units(docs), compression="zstd")
     rank = F.struct("doc_id", "text_hash", "place")
     repeated = materialize(rows.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
                            .filter("n > 1").select("digest", "first"))

@@ -5,8 +5,12 @@ comes in few, full nodes; menus and teasers come in many short ones.  For each p
 length and the punctuation per node are summed, smoothed over neighbouring nodes of the page and
 fused; paths over a threshold are content.  The article is the article or main element around most
 of the content.  Without one it is the smallest element around most of the content, with the elements
-beside it that are mostly content, all other content and the headings above.  What its tags declare as navigation, notices, adverts, forms or reader comments never
-counts.  What only its names declare so doesn't count either, unless the page's article is in it.
+beside it that are mostly content, all other content and the headings above.  What its tags declare
+as navigation, notices, adverts, forms or reader comments never counts.  What only its names declare
+so doesn't count either, unless the page's article is in it.
+
+Inside an article the ratios decide what tags and names leave open: lists of short links are menus,
+and an element named like related-work is content if its text reads like the article's.
 
 A null or empty page, and one without content, gives an empty text.  Rows repeated are read each
 for itself; only the named columns are used.
@@ -29,8 +33,8 @@ from shelfmark.sources.tables import read_table
 
 #: Elements without an end tag, and those that don't interrupt a line of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
-             "sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q ruby s samp small source span "
+             "strike strong sub sup time tt u var wbr".split())
 #: Start tags that end an open element of the given kinds.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -47,6 +51,12 @@ FOREIGN_NAMES = set("ad ads advert adverts advertisement advertising banner brea
                     "sponsored subscribe teaser toolbar widget complementary contentinfo".split())
 #: Those of them that hold articles which are not the page's own.
 OTHERS = set("comment comments disqus related replies teaser".split())
+#: Those of them for what readers wrote, which reads like an article.
+READERS = set("comment comments disqus replies".split())
+#: Words that say nothing about what an element named with them holds.
+PLAIN_NAMES = set("area article articles bar block body bottom box button buttons card cards container content entry form group icon "
+                  "inner item items js left link links list main news outer page panel post posts right row section site slot "
+                  "stories story text title top unit wrap wrapper".split())
 #: Words that turn a name into one of the layout around, such as no-sidebar.
 LAYOUT = set("no not non without with has have hide hidden layout open closed enabled disabled".split())
 
@@ -67,12 +77,15 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         inside = parent is not None and parent.within("article", "main")
         self.foreign = bool(parent and parent.foreign or tag in FOREIGN or tag == "header" and not inside)
-        #: The elements from the root to here that names mark as foreign, and by which words.
-        self.marks: tuple[tuple[Element, set[str]], ...] = parent.marks if parent else ()
+        #: The elements from the root to here that names mark as foreign, by which words, and whether
+        #: the names may mean something else.
+        self.marks: tuple[tuple[Element, set[str], bool], ...] = parent.marks if parent else ()
         if tag not in ("html", "body", "article", "main"):
-            words = (set(re.split(r"[^a-z]+", name)) for name in names.lower().split())
-            if found := set().union(*(w & FOREIGN_NAMES for w in words if w.isdisjoint(LAYOUT))):
-                self.marks += ((self, found),)
+            words = [set(re.findall(r"[a-z]+", name)) for name in names.lower().split()]
+            words = [w for w in words if w & FOREIGN_NAMES and w.isdisjoint(LAYOUT)]
+            if words:
+                unsure = bool(inside) and all(w - FOREIGN_NAMES - PLAIN_NAMES and w.isdisjoint(READERS) for w in words)
+                self.marks += ((self, set().union(*words) & FOREIGN_NAMES, unsure),)
 
     def within(self, *tags: str) -> Element | None:
         node = self
@@ -82,9 +95,10 @@ class Element:
 
 
 def blocks(page: str) -> list[tuple[Element, str]]:
-    """The page's texts in order, each with the block element it stands in; scripts, styles,
-    comments and foreign elements are left out."""
+    """The page's texts in order, each with the block element it stands in, or the link if all of
+    it is one; scripts, styles, comments and foreign elements are left out."""
     out: list[tuple[Element, list[str]]] = []
+    plain: set[int] = set()  # places in ``out`` with text outside links
     here, at, fresh = Element("", None), 0, True
 
     def add(text: str) -> None:
@@ -98,6 +112,8 @@ def blocks(page: str) -> list[tuple[Element, str]]:
             out.append((block, []))
             fresh = False
         out[-1][1].append(html.unescape(text))
+        if not text.isspace() and not here.within("a"):
+            plain.add(len(out) - 1)
 
     for token in _TOKEN.finditer(page):
         add(page[at : token.start()])
@@ -119,7 +135,8 @@ def blocks(page: str) -> list[tuple[Element, str]]:
         if tag not in VOID:
             here = Element(tag, here, " ".join(a or b or c for a, b, c in _NAMED.findall(token[4])))
     add(page[at:])
-    joined = ((block, " ".join("".join(texts).split())) for block, texts in out)
+    joined = ((block if k in plain or _HEADING.match(block.tag) else Element("a", block), " ".join("".join(texts).split()))
+              for k, (block, texts) in enumerate(out))
     return [(block, text) for block, text in joined if text]
 
 
@@ -136,26 +153,37 @@ def content_scores(found: list[tuple[Element, str]]) -> np.ndarray:
     return np.sqrt(smooth[:, 0] * smooth[:, 1])
 
 
+def _threshold(scores: np.ndarray) -> float:
+    """The score from which a path is content."""
+    return min(scores.mean(), scores.max() / 2)
+
+
 def own_blocks(found: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
     """The blocks without those in elements whose names mark them as foreign.
 
-    A mark doesn't hold if the article is inside: the best blocks of the page's article or main
-    elements, or of the whole page if it has none, are then all in marked elements.
+    An unsure mark doesn't hold if the blocks inside score like content.  No mark holds if the article
+    is inside: the best blocks of the page's article or main elements, or of the whole page if it has
+    none, are then all in marked elements.
     """
     if not any(block.marks for block, _ in found):
         return found
     scores = content_scores(found)
     declared = [k for k, (block, _) in enumerate(found) if (top := block.within("article", "main"))
-                and not any(words & OTHERS for _, words in top.marks)]
+                and not any(words & OTHERS for _, words, _ in top.marks)]
     wanted = declared or range(len(found))
     best = max(wanted, key=lambda k: scores[k])
-    void: set[Element] = set()
+    unsure = defaultdict(list)
+    for (block, _), score in zip(found, scores, strict=True):
+        for element, _, open_ in block.marks:
+            if open_:
+                unsure[element].append(score)
+    void = {element for element, values in unsure.items() if np.mean(values) >= _threshold(scores)}
 
     def own(block: Element) -> bool:
-        return all(element in void for element, _ in block.marks)
+        return all(element in void for element, *_ in block.marks)
 
     while not any(own(found[k][0]) and scores[k] >= scores[best] / 2 for k in wanted):
-        void.add(next(element for element, _ in found[best][0].marks if element not in void))
+        void.add(next(element for element, *_ in found[best][0].marks if element not in void))
     return [(block, text) for block, text in found if own(block)]
 
 
@@ -168,8 +196,9 @@ def main_text(page: str | None) -> str:
     by_path = defaultdict(list)
     for (block, _), score in zip(found, scores, strict=True):
         by_path[block.path].append(score)
-    least = min(scores.mean(), scores.max() / 2)
+    least = _threshold(scores)
     chosen = {path for path, values in by_path.items() if np.mean(values) >= least}
+    menus = {path for path, values in by_path.items() if path.endswith("/a") and np.mean(values) < least / 4}
     inside: dict[int, list] = {}
     whole = 0
     for block, text in found:
@@ -182,7 +211,7 @@ def main_text(page: str | None) -> str:
     article = max((n for n, size in inside.values() if size >= 0.7 * whole), key=lambda n: n.depth)
     declared = article.within("article", "main")
     article = declared or article
-    while article.parent and (_HEADING.match(article.tag) or article.tag in ("p", "pre", "li")):
+    while article.parent and (_HEADING.match(article.tag) or article.tag in ("a", "p", "pre", "li")):
         article = article.parent
 
     def belongs(block: Element) -> bool:
@@ -191,7 +220,7 @@ def main_text(page: str | None) -> str:
             node = node.parent
         return node is not None or block.tag == "h1" and block.parent is article.parent
 
-    keep = [belongs(block) for block, _ in found]
+    keep = [belongs(block) and block.path not in menus for block, _ in found]
     if declared is None:
         above, node = set(), article
         while node:

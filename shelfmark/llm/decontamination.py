@@ -3,9 +3,9 @@
 Windows as long as a benchmark item slide over each text.  Every window that shares enough
 shingles with the benchmark (no other can match) gets a SimHash fingerprint of its weighted word
 shingles.
-Cutting 64 bits into one block more than the radius guarantees that a fingerprint within the
-radius agrees with the item's in a block, so block tables give all of them.  Those candidates are
-decided by the exact weighted similarity of window and item.
+The 64 bits are cut into four blocks, each with a radius of its own.  A fingerprint within the whole
+radius is within that of a block at least, so the blocks give all of them.  Those candidates are
+decided by the exact weighted similarity of window and item.  Long texts are searched piece by piece.
 
 An item of fewer than five words is found only in texts of exactly its words; items and texts
 without words match nothing.  Repeated items are reported each.  Only ids and texts are read.
@@ -33,7 +33,10 @@ RADIUS = 23
 #: Benchmark text that is sent to all tasks at once; a larger benchmark is searched in parts.
 BLOCK_BYTES = 16 << 20
 
-_EDGES = np.linspace(0, 64, RADIUS + 2).astype(int)
+#: Radius of each block of 16 bits.  If all four were exceeded, so would be the whole radius.
+BLOCK_RADIUS = [(RADIUS + 1 + k) // 4 - 1 for k in range(4)]
+#: Windows of a text, and pairs of a window and an item, that are compared at a time.
+WINDOWS, PAIRS = 1 << 15, 1 << 23
 
 
 def _sums(hashes: np.ndarray) -> np.ndarray:
@@ -42,6 +45,11 @@ def _sums(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)])
 
 
+def _fingerprints(votes: np.ndarray) -> np.ndarray:
+    """The 64 bits of each row of votes as four blocks of 16."""
+    return np.packbits(votes > 0, axis=1).view(np.uint16)
+
+
 class Items:
     """Benchmark items by length, with their fingerprints cut into blocks."""
 
@@ -53,35 +61,39 @@ class Items:
         self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in {len(s) for s in self.shingles} - {0}:
             own = np.array([k for k, s in enumerate(self.shingles) if len(s) == size])
-            bits = np.array([_sums(self.shingles[k])[-1] > 0 for k in own])
-            self.by_size[size] = own, bits
+            self.by_size[size] = own, _fingerprints(np.array([_sums(self.shingles[k])[-1] for k in own]))
 
-    def near(self, size: int, bits: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs (window, item) of fingerprints within the radius, through equal blocks."""
+    def near(self, size: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs (window, item) of fingerprints within the radius, found by their blocks."""
         own, known = self.by_size[size]
-        candidates = np.zeros((len(bits), len(own)), bool)
-        for a, b in zip(_EDGES, _EDGES[1:], strict=False):
-            weights = 1 << np.arange(b - a)
-            table = (known[:, a:b] @ weights)[None, :] == np.arange(1 << (b - a))[:, None]
-            candidates |= table[bits[:, a:b] @ weights]
-        window, item = np.nonzero(candidates)
-        close = (bits[window] != known[item]).sum(axis=1) <= RADIUS
-        return zip(window[close].tolist(), own[item[close]].tolist(), strict=True)
+        step = max(1, PAIRS // len(own))
+        for a in range(0, len(prints), step):
+            part = prints[a : a + step]
+            candidates = np.zeros((len(part), len(own)), bool)
+            for k, radius in enumerate(BLOCK_RADIUS):
+                values, place = np.unique(part[:, k], return_inverse=True)  # windows side by side share blocks
+                candidates |= (np.bitwise_count(values[:, None] ^ known[:, k]) <= radius)[place]
+            window, item = np.nonzero(candidates)
+            close = np.bitwise_count(part[window] ^ known[item]).sum(axis=1) <= RADIUS
+            yield from zip((a + window[close]).tolist(), own[item[close]].tolist(), strict=True)
+
+    def _close(self, text: np.ndarray, size: int, length: int, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs (start, item) of the windows at ``starts`` and items with close fingerprints."""
+        for own in np.split(starts, np.flatnonzero(np.diff(starts // WINDOWS)) + 1) if len(starts) else ():
+            sums = _sums(text[own[0] : own[-1] + length])
+            at = own - own[0]
+            for w, k in self.near(size, _fingerprints(sums[at + length] - sums[at])):
+                yield int(own[w]), k
 
     def find(self, text: np.ndarray, similarity: float) -> dict[int, tuple[float, int, int]]:
         """Per item in a text of the given shingles: its best ``similarity, start, end``."""
         best: dict[int, tuple[float, int, int]] = {}
         shared = np.concatenate([[0], np.cumsum(np.isin(text, self.all))])
-        sums = None
         for size in self.by_size:
             length = min(size, len(text))
             least = int(np.ceil(similarity * (length + size) / (1 + similarity) - 1e-9))
             starts = np.flatnonzero(shared[length:] - shared[:-length] >= max(1, least))
-            if not len(starts):
-                continue
-            sums = _sums(text) if sums is None else sums
-            for w, k in self.near(size, sums[starts + length] - sums[starts] > 0):
-                start = int(starts[w])
+            for start, k in self._close(text, size, length, starts):
                 both = np.concatenate([text[start : start + length], self.shingles[k]])
                 both = layered(both, np.array([0, length, len(both)]))
                 found = weighted_similarity(both[:length], both[length:])

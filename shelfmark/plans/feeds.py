@@ -8,9 +8,10 @@ from shelfmark.functions.promo_lists import best_discount, best_discount_or_null
 from shelfmark.functions.wire import instant_json
 from shelfmark.operators.asof import stamp_books
 from shelfmark.operators.changelog import list_changes, promo_action
-from shelfmark.schemas import BOOK_COLUMNS
+from shelfmark.schemas import BOOK_COLUMNS, PROMO_PAYLOAD_FIELDS
 from shelfmark.operators.decode import (BOOK_DECODED_COLUMNS, PROMO_DECODED_COLUMNS, decode_book_records,
                                         decode_promo_records)
+from shelfmark.plans.archive import seeded_changes
 from shelfmark.session import materialize
 from shelfmark.sources import tables
 from shelfmark.sources.versions import write_version
@@ -136,13 +137,16 @@ def enrich_book_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                     book_event_json(F.col("active_promos"), F.col("discount")).alias("value"))
 
 
+def continued_changes(spark: SparkSession, data_dir: str, promo: DataFrame) -> DataFrame:
+    """List changes of the snapshot, the archive and the decoded promotion feed ``promo`` as one log."""
+    cols = ["book_id", "promo_id", "action", "value", "ord"]
+    return seeded_changes(spark, data_dir).select(*cols).unionByName(list_changes(feed_changes(promo)).select(*cols))
+
+
 def enrich_feed_after_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new raw book records enriched with state from the snapshot, the archive and the new
     promotion records together (one log, in log order)."""
-    from shelfmark.plans.archive import seeded_changes
-    feed = list_changes(feed_changes(decoded_promo_feed(spark, data_dir)))
-    cols = ["book_id", "promo_id", "action", "value", "ord"]
-    changes = seeded_changes(spark, data_dir).select(*cols).unionByName(feed.select(*cols))
+    changes = continued_changes(spark, data_dir, decoded_promo_feed(spark, data_dir))
     books = feed_books(decoded_book_feed(spark, data_dir), [])
     stamped = stamp_books(changes, books)
     return stamped.select("partition", "offset", "book_id", "active_promos",
@@ -187,13 +191,17 @@ def write_log(df: DataFrame, path: str) -> None:
        .write.partitionBy("partition").parquet(path))
 
 
+def promo_event_json(event_id, event_type, occurred_at, **replaced) -> F.Column:
+    """Wire JSON of a promotion event with the fields of ``payload``, but for those ``replaced``."""
+    p = F.col("payload")
+    payload = F.struct(*[(replaced[k] if k in replaced else instant_json(p[k]) if k.endswith("Date") else p[k]).alias(k)
+                         for k in PROMO_PAYLOAD_FIELDS])
+    return F.to_json(F.struct(event_id.alias("eventId"), event_type.alias("eventType"), instant_json(occurred_at).alias("occurredAt"),
+                              F.when(p.isNotNull(), payload).alias("payload")), {"ignoreNullFields": "false"})
+
+
 def encode_promo_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived promotion events as a replayable wire JSON log (partition, offset order)."""
     ev = tables.once_per_position(tables.promo_events(spark, data_dir))
-    p = F.col("payload")
-    payload = F.struct(p["promoId"].alias("promoId"), p["bookId"].alias("bookId"),
-                       p["promoValue"].alias("promoValue"), instant_json(p["startDate"]).alias("startDate"),
-                       instant_json(p["endDate"]).alias("endDate"))
-    doc = F.to_json(F.struct(F.col("eventId"), F.col("eventType"), instant_json(F.col("occurredAt")).alias("occurredAt"),
-                             F.when(p.isNotNull(), payload).alias("payload")), {"ignoreNullFields": "false"})
+    doc = promo_event_json(F.col("eventId"), F.col("eventType"), F.col("occurredAt"))
     return ev.select("partition", "offset", "key", doc.alias("json"))

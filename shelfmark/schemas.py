@@ -80,6 +80,16 @@ PROMO_SNAPSHOT = T.StructType([
     T.StructField("taken_at", T.TimestampType()),
 ])
 
+# Last published event of every book at the time of the snapshot.
+BOOK_SNAPSHOT = T.StructType([
+    T.StructField("book_id", T.StringType()),
+    T.StructField("eventId", T.StringType()),
+    T.StructField("eventType", T.StringType()),
+    T.StructField("occurredAt", T.TimestampType()),
+    T.StructField("payload", BOOK_PAYLOAD),
+    T.StructField("taken_at", T.TimestampType()),
+])
+
 # Field names of the wire format, in declaration order.
 EVENT_FIELDS = ["eventId", "eventType", "occurredAt", "payload"]
 PROMO_PAYLOAD_FIELDS = [f.name for f in PROMO_PAYLOAD.fields]

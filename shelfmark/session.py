@@ -38,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for the checkpoint and the tables of a streaming job."""
+    """A new folder for what one run of a job writes: its tables and, of a streaming job, the checkpoint."""
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 

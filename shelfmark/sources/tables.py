@@ -40,6 +40,10 @@ def promo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "promo_snapshot", schemas.PROMO_SNAPSHOT)
 
 
+def book_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "book_snapshot", schemas.BOOK_SNAPSHOT)
+
+
 def once_per_position(df: DataFrame) -> DataFrame:
     """An archived record may be stored twice; rows equal in (partition, offset) are copies.
 

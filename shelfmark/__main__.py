@@ -9,7 +9,7 @@ never see a half-written table.  ``enrich_book_feed`` also accepts ``--format ka
 import argparse
 import inspect
 
-from shelfmark.plans import corrections, enrichment, feeds, history, partitions, reports, store
+from shelfmark.plans import catalogue, corrections, enrichment, feeds, history, partitions, reports, store
 from shelfmark.session import builder
 from shelfmark.sources.versions import write_version
 from shelfmark.streaming import jobs as streams
@@ -26,7 +26,7 @@ def _is_job(fn) -> bool:
 
 
 JOBS = {}
-for module in (enrichment, store, history, feeds, partitions, corrections, reports, streams, publish):
+for module in (enrichment, store, history, feeds, partitions, corrections, catalogue, reports, streams, publish):
     for name in dir(module):
         fn = getattr(module, name)
         if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__

@@ -31,6 +31,14 @@ def test_running_count_matches_window(spark):
     assert a == b
 
 
+def test_running_count_of_copies(spark):
+    df = _data(spark)
+    counted = [running_count(rows, ["k"], [F.col("o")], "n", total="t", slice_col=F.floor(F.col("o") / 17), once=once)
+               for rows, once in ((df, False), (df.unionByName(df.filter("flag")), True))]
+    a, b = (sorted(tuple(r) for r in found.select("k", "o", "n", "t").collect()) for found in counted)
+    assert a == b and len(a) == 600
+
+
 def test_neighbours_match_lag_and_lead(spark):
     df = _data(spark)
     got = neighbours(df, ["k"], [F.col("o")], ["o"], slice_col=F.floor(F.col("o") / 13))
